@@ -1,0 +1,18 @@
+WITH alle AS (
+    SELECT id, retweet_of AS original, created_at, user_verified, user_followers, country, keywords
+    FROM posts WHERE text <> 'RT' AND retweet_of IS NOT NULL AND reply_to IS NULL
+    UNION
+    SELECT id, retweet_of, created_at, user_verified, user_followers, country, keywords
+    FROM posts WHERE retweet_of IS NOT NULL AND reply_to IS NOT NULL
+    UNION
+    SELECT id, reply_to, created_at, user_verified, user_followers, country, keywords
+    FROM posts WHERE retweet_of IS NULL AND reply_to IS NOT NULL
+    UNION
+    SELECT id, retweet_of, created_at, user_verified, user_followers, country, keywords
+    FROM posts WHERE text = 'RT'
+)
+SELECT original,
+       string_agg(DISTINCT country, ', ' ORDER BY country) AS countries,
+       CAST(count(DISTINCT country) AS BIGINT) AS countries_count
+FROM alle
+GROUP BY original

@@ -1,0 +1,21 @@
+WITH alle AS (
+    SELECT id, retweet_of AS original, created_at, user_verified, user_followers, country, keywords
+    FROM posts WHERE text <> 'RT' AND retweet_of IS NOT NULL AND reply_to IS NULL
+    UNION
+    SELECT id, retweet_of, created_at, user_verified, user_followers, country, keywords
+    FROM posts WHERE retweet_of IS NOT NULL AND reply_to IS NOT NULL
+    UNION
+    SELECT id, reply_to, created_at, user_verified, user_followers, country, keywords
+    FROM posts WHERE retweet_of IS NULL AND reply_to IS NOT NULL
+    UNION
+    SELECT id, retweet_of, created_at, user_verified, user_followers, country, keywords
+    FROM posts WHERE text = 'RT'
+)
+SELECT original,
+       min(created_at) AS earliest,
+       min(created_at) AS latest,
+       CAST(count(*) AS BIGINT) AS resonance,
+       sum(CASE WHEN user_followers > 0 THEN log10(user_followers) ELSE 0 END) AS resonance_adjusted,
+       CAST(count(CASE WHEN user_verified THEN 1 END) AS BIGINT) AS verified_users
+FROM alle
+GROUP BY original
