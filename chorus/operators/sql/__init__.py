@@ -11,9 +11,18 @@ from importlib import resources
 
 
 def load(name: str) -> str:
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    """The reference SQL of one query, from its file or the stream module."""
+    path = resources.files(__package__).joinpath(f"{name}.sql")
+    if path.is_file():
+        return path.read_text()
+    from chorus.operators.sql import statuses
+
+    return statuses.QUERIES[name]
 
 
 def available() -> list[str]:
-    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
-                  if p.name.endswith(".sql"))
+    from chorus.operators.sql import statuses
+
+    files = [p.name[:-4] for p in resources.files(__package__).iterdir()
+             if p.name.endswith(".sql")]
+    return sorted(set(files) | set(statuses.QUERIES))
