@@ -15,14 +15,14 @@ def load(name: str) -> str:
     path = resources.files(__package__).joinpath(f"{name}.sql")
     if path.is_file():
         return path.read_text()
-    from chorus.operators.sql import statuses
+    from chorus.operators.sql import enrichment, statuses
 
-    return statuses.QUERIES[name]
+    return {**statuses.QUERIES, **enrichment.QUERIES}[name]
 
 
 def available() -> list[str]:
-    from chorus.operators.sql import statuses
+    from chorus.operators.sql import enrichment, statuses
 
     files = [p.name[:-4] for p in resources.files(__package__).iterdir()
              if p.name.endswith(".sql")]
-    return sorted(set(files) | set(statuses.QUERIES))
+    return sorted(set(files) | set(statuses.QUERIES) | set(enrichment.QUERIES))
