@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chorus.operators import metrics, reactions
+from chorus.operators import activity, approx, metrics, reactions
 from chorus.sources.tables import read_table
 
 
@@ -78,3 +78,43 @@ def top_controversial(spark: SparkSession, data_dir: str, k: int = 100) -> DataF
 def metrics_page(spark: SparkSession, data_dir: str, min_resonance: int = 10,
                  offset: int = 20, limit: int = 50) -> DataFrame:
     return metrics.metrics_page(_posts(spark, data_dir), min_resonance, offset, limit)
+
+
+def keyword_counts(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    return activity.keyword_counts(_posts(spark, data_dir), k)
+
+
+def country_stance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.country_stance(_posts(spark, data_dir))
+
+
+def rescored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.rescored_posts(_posts(spark, data_dir))
+
+
+def daily_stance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.daily_stance(_posts(spark, data_dir))
+
+
+def sentiment_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.sentiment_by_language(_posts(spark, data_dir))
+
+
+def hourly_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.hourly_reactions(_posts(spark, data_dir))
+
+
+def discussion_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.discussion_bursts(_posts(spark, data_dir))
+
+
+def approx_discussion_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_discussion_reach(_posts(spark, data_dir))
+
+
+def approx_follower_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_follower_quantiles(_posts(spark, data_dir))
+
+
+def approx_top_keywords(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    return approx.approx_top_keywords(_posts(spark, data_dir), k)
