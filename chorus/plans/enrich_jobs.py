@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chorus.operators import geo, keywords, normalize, sentiment
+from chorus.functions.text import location_tokens
+from chorus.operators import fuzzy, geo, keywords, normalize, sentiment
 from chorus.plans.ingest import Lookups, ingest
 from chorus.sources import gazetteer as gazetteer_source
 from chorus.sources.messages import MESSAGE_KEY
@@ -106,3 +107,26 @@ def ingest_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows of the batch ingest (the rejects are ``rejected_statuses``)."""
     stored, _ = ingest(_t(spark, data_dir, "status_messages"), Lookups.from_folder(spark, data_dir))
     return stored
+
+
+def _unmatched_location_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct location tokens of gated statuses that equal no gazetteer token."""
+    tokens = _locations(spark, data_dir).select(
+        F.explode(location_tokens(F.col("location"))).alias("s")).distinct()
+    known = _t(spark, data_dir, "gazetteer").select(F.col("token").alias("s")).distinct()
+    return tokens.join(known, "s", "left_anti")
+
+
+def jaro_similarity_join(spark: SparkSession, data_dir: str, threshold: float = 0.85) -> DataFrame:
+    """Unmatched location tokens paired with similar gazetteer tokens (original variant)."""
+    right = _t(spark, data_dir, "gazetteer").select(F.col("token").alias("s"))
+    return fuzzy.similarity_join(_unmatched_location_tokens(spark, data_dir), right,
+                                 threshold, variant="reference")
+
+
+def jaro_similarity_join_standard(spark: SparkSession, data_dir: str,
+                                  threshold: float = 0.85) -> DataFrame:
+    """The same pairs scored with standard Jaro similarity."""
+    right = _t(spark, data_dir, "gazetteer").select(F.col("token").alias("s"))
+    return fuzzy.similarity_join(_unmatched_location_tokens(spark, data_dir), right,
+                                 threshold, variant="standard")

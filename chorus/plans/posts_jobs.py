@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chorus.operators import activity, approx, metrics, reactions
+from chorus.operators import activity, approx, graph, metrics, reactions
 from chorus.sources.tables import read_table
 
 
@@ -118,3 +118,11 @@ def approx_follower_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_keywords(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     return approx.approx_top_keywords(_posts(spark, data_dir), k)
+
+
+def reply_thread_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.reply_thread_roots(_posts(spark, data_dir))
+
+
+def discussion_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.discussion_components(_posts(spark, data_dir))
