@@ -7,7 +7,7 @@ matches and ``t`` the positions where the k-th matched characters of the
 two strings differ, the score is ``(m/|a| + m/|b| + (m - t)/m) / 3``.
 
 ``variant="standard"`` is the textbook measure: the window is at least 0
-and ``t`` is halved. ``variant="reference"`` keeps two quirks of the
+and ``t`` is halved. ``variant="original"`` keeps two quirks of the
 original pipeline's scalar: the window may be -1 (so two equal one-character
 strings score 0) and ``t`` is not halved.
 
@@ -34,7 +34,7 @@ def _int_range(n: Column) -> Column:
 
 
 def jaro(a_str: Column, b_str: Column, variant: str = "standard") -> Column:
-    if variant not in ("standard", "reference"):
+    if variant not in ("standard", "original"):
         raise ValueError(f"unknown variant {variant!r}")
     chars = F.struct(code_points(a_str).alias("a"), code_points(b_str).alias("b"))
 

@@ -9,7 +9,7 @@ Steps, all narrow (no shuffle) and fused into one projection:
   plus ``location`` and ``keyword_text`` (the text keywords come from);
 * rows lacking a field their kind needs are flagged ``missing``.
 
-``mode="reference"`` reproduces the stored rows as the original pipeline
+``mode="original"`` reproduces the stored rows as the original pipeline
 writes them: plain quotes are dropped and a repost of a quote takes the
 quote's id and time. ``mode="corrected"`` keeps plain quotes and gives a
 repost of a quote its own id and time.
@@ -103,9 +103,9 @@ def _by_kind(kind: Column, values: dict[str, Column]) -> Column:
     return out
 
 
-def flatten(gated: DataFrame, mode: str = "reference") -> DataFrame:
+def flatten(gated: DataFrame, mode: str = "original") -> DataFrame:
     """Add ``kind``, the stored-row columns and the ``missing`` flag."""
-    if mode not in ("reference", "corrected"):
+    if mode not in ("original", "corrected"):
         raise ValueError(f"unknown mode {mode!r}")
     corrected = mode == "corrected"
     _T, _R, _Q = _t(), _r(), _q()
@@ -178,20 +178,20 @@ def kept_kinds(mode: str) -> list[str]:
     return CORRECTED_KINDS if mode == "corrected" else STORED_KINDS
 
 
-def normalized(messages: DataFrame, mode: str = "reference") -> DataFrame:
+def normalized(messages: DataFrame, mode: str = "original") -> DataFrame:
     """Flattened rows of the kept kinds with every needed field (with copies)."""
     flat = flatten(gated_statuses(messages), mode)
     return flat.where(F.col("kind").isin(kept_kinds(mode)) & ~F.col("missing"))
 
 
-def normalize_statuses(messages: DataFrame, mode: str = "reference") -> DataFrame:
+def normalize_statuses(messages: DataFrame, mode: str = "original") -> DataFrame:
     """All kept reactions in one flat table, one row per message."""
     return normalized(messages, mode).select(
         "topic_partition", "msg_offset", "kind", *BRANCH_COLUMNS[2:],
     ).dropDuplicates(MESSAGE_KEY)
 
 
-def branch_posts(messages: DataFrame, kind: str, mode: str = "reference") -> DataFrame:
+def branch_posts(messages: DataFrame, kind: str, mode: str = "original") -> DataFrame:
     """The flattened rows of one kind, in the stored row shape."""
     flat = flatten(gated_statuses(messages), mode)
     return flat.where((F.col("kind") == kind) & ~F.col("missing")) \
@@ -300,7 +300,7 @@ def conform_posts(messages: DataFrame) -> DataFrame:
     ).dropDuplicates(MESSAGE_KEY)
 
 
-def reject_reason(mode: str = "reference") -> Column:
+def reject_reason(mode: str = "original") -> Column:
     """The first reason a decoded, flattened message is not stored, else NULL.
 
     Reads ``status_lang``, the language of the status itself as gated
@@ -315,7 +315,7 @@ def reject_reason(mode: str = "reference") -> Column:
         .when(lang.isNotNull() & ~lang.isin(LANGUAGES), "language")
         .when(kind == "none", "not_a_reaction")
     )
-    if mode == "reference":
+    if mode == "original":
         reason = reason.when(kind == "quote", "plain_quote")
     return (
         reason.when(F.col("missing"), "missing_field")
@@ -324,7 +324,7 @@ def reject_reason(mode: str = "reference") -> Column:
     )
 
 
-def classified_messages(messages: DataFrame, mode: str = "reference") -> DataFrame:
+def classified_messages(messages: DataFrame, mode: str = "original") -> DataFrame:
     """Every message decoded and flattened, with ``reject_reason`` (copies kept).
 
     Non-statuses and ungated statuses get a NULL kind; the reason chain
@@ -337,7 +337,7 @@ def classified_messages(messages: DataFrame, mode: str = "reference") -> DataFra
     return flat.withColumn("reject_reason", reject_reason(mode))
 
 
-def rejected_statuses(messages: DataFrame, mode: str = "reference") -> DataFrame:
+def rejected_statuses(messages: DataFrame, mode: str = "original") -> DataFrame:
     """Messages not stored, each with the first reason that applies."""
     return classified_messages(messages, mode).where(F.col("reject_reason").isNotNull()) \
         .select("topic_partition", "msg_offset", "msg_value", "reject_reason") \

@@ -121,7 +121,7 @@ def jaro_similarity_join(spark: SparkSession, data_dir: str, threshold: float =
     """Unmatched location tokens paired with similar gazetteer tokens (original variant)."""
     right = _t(spark, data_dir, "gazetteer").select(F.col("token").alias("s"))
     return fuzzy.similarity_join(_unmatched_location_tokens(spark, data_dir), right,
-                                 threshold, variant="reference")
+                                 threshold, variant="original")
 
 
 def jaro_similarity_join_standard(spark: SparkSession, data_dir: str,

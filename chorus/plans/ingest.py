@@ -57,7 +57,7 @@ class Lookups:
             "gazetteer", "geocodes", "stop_words", "pos_lexicon", "sentiment_lexicon")))
 
 
-def classify_unique(messages: DataFrame, mode: str = "reference") -> DataFrame:
+def classify_unique(messages: DataFrame, mode: str = "original") -> DataFrame:
     """Each message once, flattened, with its reject reason (NULL if stored)."""
     c = classified_messages(messages, mode)
     rejected = F.col("reject_reason").isNotNull()
@@ -99,7 +99,7 @@ def enrich(stored: DataFrame, lookups: Lookups, model_factory=None) -> DataFrame
     )
 
 
-def ingest(messages: DataFrame, lookups: Lookups, mode: str = "reference",
+def ingest(messages: DataFrame, lookups: Lookups, mode: str = "original",
            model_factory=None) -> tuple[DataFrame, DataFrame]:
     """(stored rows, rejects) of a batch of messages, planned lazily.
 

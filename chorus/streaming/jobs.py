@@ -48,7 +48,7 @@ def archive_stream(messages: DataFrame, raw_path: str, checkpoint: str,
 # -- ingest ----------------------------------------------------------------
 
 def ingest_batch(batch: DataFrame, batch_id: int, lookups: Lookups, posts_path: str,
-                 rejects_path: str, mode: str = "reference", model_factory=None) -> None:
+                 rejects_path: str, mode: str = "original", model_factory=None) -> None:
     """Ingest one micro-batch: stored rows and rejects, each message once."""
     fresh = unseen(batch, [posts_path, rejects_path], batch_id)
     classified = classify_unique(fresh, mode).persist(StorageLevel.MEMORY_AND_DISK)
@@ -61,7 +61,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, lookups: Lookups, posts_path:
 
 
 def ingest_stream(messages: DataFrame, lookups: Lookups, posts_path: str, rejects_path: str,
-                  checkpoint: str, mode: str = "reference", available_now: bool = True):
+                  checkpoint: str, mode: str = "original", available_now: bool = True):
     def handle(df: DataFrame, bid: int) -> None:
         ingest_batch(df, bid, lookups, posts_path, rejects_path, mode)
 

@@ -38,7 +38,7 @@ CASES = [("MARTHA", "MARHTA"), ("DIXON", "DICKSONX"), ("a", "a"), ("ab", "ba"),
          ("", "abc"), ("", ""), ("москва", "моксва"), ("🇪🇸x", "🇪🇸"), ("abcd", "abdc")]
 
 
-@pytest.mark.parametrize("variant", ["standard", "reference"])
+@pytest.mark.parametrize("variant", ["standard", "original"])
 def test_jaro_expression_matches_definition(spark, variant):
     df = spark.createDataFrame(CASES, "a string, b string")
     got = with_jaro(df, "a", "b", "s", variant).collect()
@@ -48,7 +48,7 @@ def test_jaro_expression_matches_definition(spark, variant):
 
 def test_known_values(spark):
     df = spark.createDataFrame([("MARTHA", "MARHTA"), ("a", "a")], "a string, b string")
-    ref = [r.s for r in with_jaro(df, "a", "b", "s", "reference").collect()]
+    ref = [r.s for r in with_jaro(df, "a", "b", "s", "original").collect()]
     std = [r.s for r in with_jaro(df, "a", "b", "s", "standard").collect()]
     assert ref == pytest.approx([0.888889, 0.0], abs=1e-6)
     assert std == pytest.approx([0.944444, 1.0], abs=1e-6)
@@ -59,7 +59,7 @@ def _brute_pairs(left, right, threshold, standard):
                   if brute_jaro(a, b, standard) >= threshold - 1e-12)
 
 
-@pytest.mark.parametrize("variant", ["standard", "reference"])
+@pytest.mark.parametrize("variant", ["standard", "original"])
 @pytest.mark.parametrize("threshold", [0.85, 0.7])
 def test_join_equals_brute_force_on_small_sets(spark, variant, threshold):
     left = ["paris", "pariss", "londn", "berlin", "brelin", "x", "", "ab", "москва"]

@@ -45,7 +45,7 @@ def minute(ts):
     return int((ts - T0).total_seconds() // 60)
 
 
-def test_reference_metrics(spark):
+def test_original_metrics(spark):
     got = {r.tweet_id: r for r in metrics.discussion_metrics(case_posts(spark)).collect()}
     assert sorted(got) == [100, 200, 400, 500]
     r = got[100]
