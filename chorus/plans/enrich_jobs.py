@@ -13,6 +13,7 @@ from chorus.operators import fuzzy, geo, keywords, normalize, sentiment
 from chorus.plans.ingest import Lookups, ingest
 from chorus.sources import gazetteer as gazetteer_source
 from chorus.sources.messages import MESSAGE_KEY
+from chorus.session import ensure_checkpoint_dir
 from chorus.sources.tables import read_table
 
 
@@ -66,8 +67,12 @@ def unresolved_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _kept_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept reactions, once per message, checkpointed: callers read them twice
+    (token explode and join back) and should not decode the JSON twice."""
+    ensure_checkpoint_dir(spark)
     return normalize.normalized(_t(spark, data_dir, "status_messages")).select(
-        *MESSAGE_KEY, "kind", "text", "lang", "keyword_text").dropDuplicates(MESSAGE_KEY)
+        *MESSAGE_KEY, "kind", "text", "lang", "keyword_text").dropDuplicates(MESSAGE_KEY) \
+        .checkpoint()
 
 
 def extract_keywords(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from chorus.operators import geo, keywords, sentiment
 from chorus.operators.normalize import classified_messages
+from chorus.session import ensure_checkpoint_dir
 from chorus.sources.messages import MESSAGE_KEY
 from chorus.sources.tables import read_table
 
@@ -100,12 +101,18 @@ def enrich(stored: DataFrame, lookups: Lookups, model_factory=None) -> DataFrame
 
 
 def ingest(messages: DataFrame, lookups: Lookups, mode: str = "original",
-           model_factory=None) -> tuple[DataFrame, DataFrame]:
-    """(stored rows, rejects) of a batch of messages, planned lazily.
-
-    Both come from the same classified rows; a caller writing both should
-    first write or checkpoint :func:`classify_unique` so it is computed once.
+           model_factory=None, materialize: bool = True) -> tuple[DataFrame, DataFrame]:
+    """(stored rows, rejects) of a batch of messages.
+
+    Keywords, scores, places and rejects each read the classified rows with
+    different columns, so without ``materialize`` the planner would decode
+    the JSON once per branch. With it (the default) the classified rows are
+    checkpointed once to the shared checkpoint folder and every branch reads
+    them from there.
     """
     classified = classify_unique(messages, mode)
+    if materialize:
+        ensure_checkpoint_dir(messages.sparkSession)
+        classified = classified.checkpoint()
     stored = enrich(classified.where(F.col("reject_reason").isNull()), lookups, model_factory)
     return stored, rejects(classified)
