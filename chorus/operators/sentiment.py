@@ -19,6 +19,7 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chorus.functions.text import word_tokens
 from chorus.operators.lookup import maybe_broadcast
@@ -78,7 +79,7 @@ def model_scores(rows: DataFrame, text_col: str, model_factory: ModelFactory,
     are not sent to the model and score NULL. Filter rows before calling:
     the planner cannot push filters through the Python step.
     """
-    schema = rows.schema.add(out_col, "double")
+    schema = T.StructType([*rows.schema.fields, T.StructField(out_col, T.DoubleType())])
     target = labels[0]
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
