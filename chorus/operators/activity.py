@@ -127,3 +127,21 @@ def discussion_bursts(posts: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
         F.max("created_at").alias("session_end"),
         F.sum("n").alias("rows"),
     ).drop("w")
+
+
+def keyword_stance(posts: DataFrame) -> DataFrame:
+    """Per discussed post and keyword: distinct reactions carrying it, by stance.
+
+    Shows which words go with approving and which with hostile replies. The
+    keyword dimension spreads a viral discussion over many groups, and the
+    counts are partially aggregated before the shuffle.
+    """
+    pos, neu, neg = _stance(F.col("positive_score"), POSITIVE_ABOVE, NEGATIVE_BELOW)
+    occ = distinct_reactions(posts).select(
+        "original", "positive_score", F.explode(F.array_distinct("keywords")).alias("keyword"))
+    return occ.groupBy("original", "keyword").agg(
+        F.count(F.lit(1)).alias("reactions"),
+        F.count_if(pos).cast("bigint").alias("positive"),
+        F.count_if(neu).cast("bigint").alias("neutral"),
+        F.count_if(neg).cast("bigint").alias("negative"),
+    )

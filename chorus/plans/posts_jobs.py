@@ -126,3 +126,7 @@ def reply_thread_roots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discussion_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.discussion_components(_posts(spark, data_dir))
+
+
+def keyword_stance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.keyword_stance(_posts(spark, data_dir))

@@ -8,7 +8,7 @@ from chorus.operators import sql as reference_sql
 from chorus.plans import posts_jobs
 from tests.helpers import assert_same_bag, data_dir, duckdb_rows
 
-EXACT = ["keyword_counts", "country_stance", "rescored_posts", "daily_stance",
+EXACT = ["keyword_counts", "keyword_stance", "country_stance", "rescored_posts", "daily_stance",
          "sentiment_by_language", "hourly_reactions", "discussion_bursts"]
 
 _R = """
