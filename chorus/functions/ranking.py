@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 def round_significant(col: Column | str, digits: int = 9) -> Column:
     """Round a double to ``digits`` significant digits (NULL stays NULL)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.format_string(f"%.{digits - 1}e", c).cast("double")
+    return F.when(c.isNotNull(), F.format_string(f"%.{digits - 1}e", c).cast("double"))
 
 
 def rank_descending(df: DataFrame, value_col: str, rank_col: str = "rank",
