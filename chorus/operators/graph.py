@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chorus.operators.components import connected_components
 from chorus.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 64
-
 
 def reply_edges(posts: DataFrame) -> DataFrame:
     """``(id, parent)``: each replying id with its smallest ``reply_to``."""
@@ -22,7 +21,7 @@ def reply_edges(posts: DataFrame) -> DataFrame:
         .groupBy("id").agg(F.min("reply_to").alias("parent"))
 
 
-def reply_thread_roots(posts: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def reply_thread_roots(posts: DataFrame) -> DataFrame:
     """Root and depth of every reply's thread, by pointer jumping.
 
     State per id: the node ``ptr`` reached after ``depth`` hops. A round
@@ -36,7 +35,7 @@ def reply_thread_roots(posts: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFr
     state = reply_edges(posts).select(
         "id", F.col("parent").alias("ptr"), F.lit(1).alias("depth"), F.lit(False).alias("done"),
     ).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         lookup = state.select(
             F.col("id").alias("ptr"), F.col("ptr").alias("next_ptr"),
             F.col("depth").alias("next_depth"), F.col("done").alias("next_done"))
@@ -59,49 +58,20 @@ def reply_thread_roots(posts: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFr
     )
 
 
-def link_edges(posts: DataFrame) -> DataFrame:
-    """Undirected links ``(src, dst)`` in both directions, without self loops."""
-    links = posts.select("id", F.explode(F.array("reply_to", "retweet_of")).alias("other")) \
-        .where(F.col("id").isNotNull() & F.col("other").isNotNull()
-               & (F.col("id") != F.col("other")))
-    one_way = links.select(F.col("id").alias("src"), F.col("other").alias("dst"))
-    return one_way.unionByName(one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) \
-        .distinct()
-
-
 def vertices(posts: DataFrame) -> DataFrame:
     return posts.select(F.explode(F.array("id", "reply_to", "retweet_of")).alias("vertex")) \
         .where(F.col("vertex").isNotNull()).distinct()
 
 
-def discussion_components(posts: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def discussion_components(posts: DataFrame) -> DataFrame:
     """Each vertex with the smallest vertex of its component and its size.
 
-    Label propagation with shortcutting: every round a vertex takes the
-    smallest label among itself and its neighbours, then the label of its
-    label. Labels only shrink and the fixed point labels each component by
-    its minimum. Neighbour minima are partially aggregated, so a hub with
-    millions of links is reduced in every task before the shuffle.
+    Vertices are all post ids, answered and quoted posts included; a post
+    without links is a component of its own.
     """
-    spark = posts.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = link_edges(posts).checkpoint()
-    labels = vertices(posts).select("vertex", F.col("vertex").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        neighbour_min = edges.join(labels.withColumnRenamed("vertex", "dst"), "dst") \
-            .groupBy(F.col("src").alias("vertex")).agg(F.min("label").alias("nlabel"))
-        hooked = labels.join(neighbour_min, "vertex", "left").select(
-            "vertex", F.least("label", F.coalesce("nlabel", "label")).alias("label"))
-        jumped = hooked.join(
-            hooked.select(F.col("vertex").alias("label"), F.col("label").alias("jump")),
-            "label", "left",
-        ).select("vertex", F.least("label", F.coalesce("jump", "label")).alias("label")) \
-            .checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "vertex") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        "vertex", F.col("label").alias("component"), F.col("size").cast("bigint"))
+    links = posts.select("id", F.explode(F.array("reply_to", "retweet_of")).alias("other"))
+    labels = vertices(posts).join(connected_components(links), "vertex", "left").select(
+        "vertex", F.coalesce("component", "vertex").alias("component"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select(
+        "vertex", "component", F.col("size").cast("bigint"))

@@ -39,3 +39,39 @@ def test_components_star_and_isolated(spark):
     got = {r.vertex: (r.component, r.size) for r in
            graph.discussion_components(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == {1: (1, 4), 2: (1, 4), 3: (1, 4), 4: (1, 4), 8: (8, 2), 9: (8, 2), 7: (7, 1)}
+
+
+def test_long_thread_is_one_component_in_few_rounds(spark, monkeypatch):
+    from chorus.operators import components
+
+    rounds = []
+    step = components._small_star
+    monkeypatch.setattr(components, "_small_star", lambda edges: rounds.append(1) or step(edges))
+    path = [0, *range(199, 0, -1)]
+    links = spark.createDataFrame(list(zip(path, path[1:])), "a bigint, b bigint")
+    got = components.connected_components(links).collect()
+    assert {r.vertex for r in got} == set(path)
+    assert {r.component for r in got} == {0}
+    assert len(rounds) <= 12
+
+
+def test_components_equal_union_find_on_random_graphs(spark):
+    import random
+
+    from chorus.operators.components import connected_components
+
+    rng = random.Random(5)
+    links = [(rng.randrange(300), rng.randrange(300)) for _ in range(170)]
+    root = {v: v for pair in links for v in pair}
+
+    def find(v):
+        while root[v] != v:
+            v = root[v]
+        return v
+
+    for a, b in links:
+        low, high = sorted((find(a), find(b)))
+        root[high] = low
+    rows = [*links, (None, 3), (4, None)]
+    got = connected_components(spark.createDataFrame(rows, "a bigint, b bigint")).collect()
+    assert {r.vertex: r.component for r in got} == {v: find(v) for v in root}
