@@ -8,9 +8,19 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chorus.llm import decontaminate, minhash, packing, quality, secrets, toxicity
+from chorus.llm import caps, decontaminate, minhash, packing, quality, secrets, toxicity, urlfilter, warc
 from chorus.sources.tables import read_table
 
+# The crawl's rules: host, start of the path, verdict.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+CAPTURE_DATE = "2026-01-01T00:00:00Z"
+
 TOXIC_FROM, GOOD_FROM = 0.7, 0.5
 
 
@@ -63,3 +73,20 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document in training sequences of 2048 tokens."""
     return packing.pack(read_table(spark, data_dir, "documents"), tokenizer_file()).withColumnRenamed("id", "doc_id")
+
+
+def group_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of vectors linked by cosines of at least 0.95."""
+    return caps.near_vectors(read_table(spark, data_dir, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def judge_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rule that decides about each page's address, and its verdict."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return urlfilter.judge_urls(read_table(spark, data_dir, "pages"), rules).withColumnRenamed("id", "page_id")
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages and read every record back."""
+    return warc.read_archives(warc.write_archives(read_table(spark, data_dir, "pages"), CAPTURE_DATE)) \
+        .withColumnRenamed("id", "page_id")
