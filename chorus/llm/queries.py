@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chorus.llm import caps, decontaminate, minhash, packing, quality, secrets, toxicity, urlfilter, warc
+from chorus.llm import caps, decontaminate, minhash, packing, passages, quality, secrets, toxicity, urlfilter, warc
 from chorus.sources.tables import read_table
 
 # The crawl's rules: host, start of the path, verdict.
@@ -90,3 +90,9 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages and read every record back."""
     return warc.read_archives(warc.write_archives(read_table(spark, data_dir, "pages"), CAPTURE_DATE)) \
         .withColumnRenamed("id", "page_id")
+
+
+def remove_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages that stand earlier."""
+    return passages.remove_repeated(read_table(spark, data_dir, "documents")).select(
+        F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
