@@ -9,8 +9,8 @@ Bins are banded; documents that agree in a whole band share a bucket.
 
 Inside a bucket every document is compared with one hub only, so the number
 of candidates grows with the documents and not with the squares of the
-buckets. Where a bucket still holds several groups afterwards, another
-member becomes its hub, until a round finds no further link. Links are
+buckets. Where a bucket still holds several groups afterwards, other
+members become its hubs, until a round finds no further link. Links are
 confirmed on the full sets.
 """
 
@@ -28,6 +28,8 @@ from chorus.operators.components import connected_components
 from chorus.session import stored
 
 BINS, ROWS_PER_BAND = 256, 8
+# Hubs of a bucket that the first one left in several groups.
+HUBS = 8
 # Row i: the order in which bin i looks for a filled bin to copy.
 _DONORS = np.array([np.random.default_rng(i).permutation(BINS) for i in range(BINS)], np.uint8)
 _EDGES = np.arange(BINS, dtype=np.uint64) << np.uint64(56)
@@ -92,10 +94,8 @@ def shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.mapInArrow(run, "id bigint, shingles array<bigint>")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = stored(shingle_sets(docs.join(wanted, "id", "left_semi"), shingle_words), "shingle-sets")
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a") \
         .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb")), "b")
     shared, total = F.size(F.array_intersect("sa", "sb")), F.size("sa") + F.size("sb")
@@ -126,16 +126,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .where("low < high").select("bucket")
     crowded = stored(entries.join(shared, "bucket"), "buckets")
 
+    wanted = crowded.select("id").distinct()
+    # A merge join moves each text once, whatever the number of documents.
+    sets = stored(shingle_sets(texts.join(wanted.hint("merge"), "id", "left_semi"), shingle_words), "shingle-sets")
+
     links = tried = None
-    groups = crowded.select("id", F.col("id").alias("group")).distinct()
+    groups = wanted.withColumn("group", F.col("id"))
     turn = 0
     while True:
         grouped = crowded.join(groups, "id")
         # The first hub is the smallest id, the same in all buckets of a group.
-        order = F.col("id") if turn == 0 else F.xxhash64("id", F.lit(turn))
+        orders = [F.col("id")] if turn == 0 else [F.xxhash64("id", F.lit(HUBS * turn + i)) for i in range(HUBS)]
         hubs = grouped.groupBy("bucket").agg(
-            F.min(F.struct(order.alias("order"), "id", "n", "group")).alias("hub"),
-            F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+            F.array(*[F.min(F.struct(o.alias("order"), "id", "n", "group")) for o in orders]).alias("hubs"),
+            F.min("group").alias("low"), F.max("group").alias("high")).where("low < high") \
+            .select("bucket", F.explode("hubs").alias("hub"))
         pairs = grouped.join(hubs, "bucket").where(
             (F.col("group") != F.col("hub.group"))
             & (100 * F.least("n", "hub.n") >= percent * F.greatest("n", "hub.n"))
@@ -143,12 +148,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = stored(pairs, "candidates")
-        found = stored(_confirmed(pairs, texts, shingle_words, percent), "links")
+        found = stored(_confirmed(pairs, sets, percent), "links")
         if found.isEmpty():
             break
         links = found if links is None else links.unionByName(found)
         tried = pairs if tried is None else tried.unionByName(pairs)
-        groups = stored(_labels(crowded, links), "groups")
+        groups = stored(_merged(groups, found), "groups")
         turn += 1
 
     out = members.select("id", "n_shingles", "first")
@@ -159,7 +164,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                       (F.col("id") == F.col("first")).alias("kept"))
 
 
-def _labels(crowded: DataFrame, links: DataFrame) -> DataFrame:
-    known = connected_components(links).select(F.col("vertex").alias("id"), F.col("component").alias("group"))
-    return crowded.select("id").distinct().join(known, "id", "left") \
-        .select("id", F.coalesce("group", "id").alias("group"))
+def _merged(groups: DataFrame, found: DataFrame) -> DataFrame:
+    """Join the groups of linked documents, each to the smallest it meets.
+
+    Groups only spare comparisons inside them, so one step is enough here;
+    the components are made once, from all links.
+    """
+    of = [groups.select(F.col("id").alias(end), F.col("group").alias(f"of_{end}")) for end in ("a", "b")]
+    moves = found.join(of[0], "a").join(of[1], "b").where("of_a != of_b") \
+        .groupBy(F.greatest("of_a", "of_b").alias("group")).agg(F.min(F.least("of_a", "of_b")).alias("to"))
+    return groups.join(moves, "group", "left").select("id", F.coalesce("to", "group").alias("group"))
