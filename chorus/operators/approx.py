@@ -1,6 +1,6 @@
 """Approximate per-discussion statistics with mergeable sketches.
 
-Reach and spread use HyperLogLog++ over a 64-bit hash of the participation
+Reach uses a HyperLogLog sketch over a 64-bit hash of the participation
 columns, so no exact distinct (and no shuffle of whole rows) is needed;
 follower quantiles use Spark's mergeable quantile summaries over the exact
 participation set; the top keywords are counted exactly with partial
@@ -15,19 +15,19 @@ from pyspark.sql import functions as F
 from chorus.operators.activity import keyword_occurrences
 from chorus.operators.reactions import PARTICIPATION_COLUMNS, participation, participation_entries
 
-# Relative standard deviation of the distinct-count sketches: 95% of
-# estimates fall within about 4%.
-DISTINCT_RSD = 0.02
+# Logarithm of the sketches' registers: nearly all estimates fall within 4%,
+# and small sets are counted almost exactly.
+SKETCH_LG_K = 12
 QUANTILE_ACCURACY = 10000
 
 
-def approx_discussion_reach(posts: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated participations and distinct countries per discussed post."""
+def approx_discussion_reach(posts: DataFrame) -> DataFrame:
+    """Estimated participations and exact distinct countries per discussed post."""
     entries = participation_entries(posts)
     row_hash = F.xxhash64(*[F.col(c) for c in PARTICIPATION_COLUMNS])
     return entries.groupBy("original").agg(
-        F.approx_count_distinct(row_hash, rsd).alias("approx_resonance"),
-        F.approx_count_distinct("country", rsd).alias("approx_countries"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(row_hash, F.lit(SKETCH_LG_K))).alias("approx_resonance"),
+        F.size(F.collect_set("country")).cast("bigint").alias("approx_countries"),
     )
 
 

@@ -19,6 +19,8 @@ from chorus.functions.jaro import code_points, with_jaro
 from chorus.operators.lookup import maybe_broadcast
 
 DEFAULT_THRESHOLD = 0.85
+# Keeps rounding from shutting out pairs that just reach the threshold.
+TOLERANCE = 1e-9
 
 
 def _tokenised(strings: DataFrame, side: str) -> DataFrame:
@@ -36,9 +38,9 @@ def _tokenised(strings: DataFrame, side: str) -> DataFrame:
 
 def _prefix_length(n, t: float):
     """Tokens to keep of a string of ``n`` code points for threshold ``t``."""
-    ratio = 3 * t - 2
+    ratio = 3 * t - 2 - TOLERANCE
     partner = F.greatest(F.lit(1), F.ceil(n * F.lit(max(ratio, 0.0))))
-    need = F.lit(3 * t - 1) * n * partner / (n + partner)
+    need = F.lit(3 * t - 1 - TOLERANCE) * n * partner / (n + partner)
     overlap = F.greatest(F.lit(1), F.ceil(need - F.lit(1e-9)))
     return F.greatest(F.lit(1), n - overlap + 1)
 
@@ -68,7 +70,7 @@ def similarity_join(left: DataFrame, right: DataFrame, threshold: float = DEFAUL
                                              F.col("n").alias("ln"), "tok")
     rp = prefixes.where("side = 'r'").select(F.col("s").alias("right_token"),
                                              F.col("n").alias("rn"), "tok")
-    ratio = max(3 * threshold - 2, 0.0)
+    ratio = max(3 * threshold - 2 - TOLERANCE, 0.0)
     pairs = lp.join(rp, "tok").where(
         F.least("ln", "rn") >= F.lit(ratio) * F.greatest("ln", "rn")
     ).select("left_token", "right_token").distinct()

@@ -22,7 +22,11 @@ def fits_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES,
                    max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     if estimated_bytes(df) <= max_bytes:
         return True
-    return df.limit(max_rows + 1).count() <= max_rows
+    # The estimate can be far too high after a join; then rows and the bytes
+    # they take as text are counted, over at most max_rows + 1 rows.
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    rows, taken = df.limit(max_rows + 1).agg(F.count(F.lit(1)), size).first()
+    return rows <= max_rows and (taken or 0) <= max_bytes
 
 
 def maybe_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES,

@@ -68,9 +68,10 @@ def participation_groups(posts: DataFrame, include_null_original: bool = False,
     counted).
     """
     entries = participation_entries(posts, include_null_original)
-    # Spread by post id inside each discussion; both aggregations below group
-    # by supersets of these keys and so run without another shuffle.
-    spread = entries.repartition("original", "id")
+    # Reposts of one quote share its id, so users' columns spread them too.
+    # Both aggregations below group by supersets of these keys and so run
+    # without another shuffle.
+    spread = entries.repartition("original", "id", "user_followers", "country")
     a_rows = spread.groupBy(*REACTION_COLUMNS).agg(
         F.max("reacted").alias("reacted"),
         F.sum("bare").alias("bare"),

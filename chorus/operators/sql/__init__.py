@@ -11,18 +11,19 @@ from importlib import resources
 
 
 def load(name: str) -> str:
-    """The reference SQL of one query, from its file or the stream module."""
+    """The reference SQL of one query, from its file or a module."""
     path = resources.files(__package__).joinpath(f"{name}.sql")
     if path.is_file():
         return path.read_text()
-    from chorus.operators.sql import enrichment, statuses
+    from chorus.operators.sql import enrichment, metrics, statuses
 
-    return {**statuses.QUERIES, **enrichment.QUERIES}[name]
+    return {**statuses.QUERIES, **enrichment.QUERIES, **metrics.QUERIES}[name]
 
 
 def available() -> list[str]:
-    from chorus.operators.sql import enrichment, statuses
+    from chorus.operators.sql import enrichment, metrics, statuses
 
     files = [p.name[:-4] for p in resources.files(__package__).iterdir()
              if p.name.endswith(".sql")]
-    return sorted(set(files) | set(statuses.QUERIES) | set(enrichment.QUERIES))
+    return sorted(set(files) | set(statuses.QUERIES) | set(enrichment.QUERIES)
+                  | set(metrics.QUERIES))

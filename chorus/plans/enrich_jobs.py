@@ -13,7 +13,7 @@ from chorus.operators import fuzzy, geo, keywords, normalize, sentiment
 from chorus.plans.ingest import Lookups, ingest
 from chorus.sources import gazetteer as gazetteer_source
 from chorus.sources.messages import MESSAGE_KEY
-from chorus.session import ensure_checkpoint_dir
+from chorus.session import ensure_checkpoint_dir, new_work_dir
 from chorus.sources.tables import read_table
 
 
@@ -109,9 +109,16 @@ def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored rows of the batch ingest (the rejects are ``rejected_statuses``)."""
-    stored, _ = ingest(_t(spark, data_dir, "status_messages"), Lookups.from_folder(spark, data_dir))
-    return stored
+    """Ingest the message log: write the posts and the rejects tables.
+
+    Returns the stored posts. Both tables lie in a fresh folder, ``posts``
+    and ``rejects``, under the shared one.
+    """
+    folder = new_work_dir(spark, "ingested")
+    posts, rejects = ingest(_t(spark, data_dir, "status_messages"), Lookups.from_folder(spark, data_dir))
+    posts.write.parquet(f"{folder}/posts")
+    rejects.write.parquet(f"{folder}/rejects")
+    return spark.read.schema(posts.schema).parquet(f"{folder}/posts")
 
 
 def _unmatched_location_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

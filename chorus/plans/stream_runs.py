@@ -13,29 +13,36 @@ from pyspark.sql import functions as F
 
 from chorus.operators.reactions import POST_COLUMNS
 from chorus.plans.ingest import Lookups
+from chorus.schemas import POSTS_DDL
 from chorus.session import new_work_dir
 from chorus.sources.store import read_batches, write_batches
 from chorus.sources.tables import read_table
 from chorus.streaming import jobs
 from chorus.streaming.sources import file_messages, file_posts, land_files
 
-REPLAY_FILES = 4
+# Rows of one replayed micro-batch; a larger table makes more batches.
+BATCH_ROWS = 20_000
 
 
-def _land_messages(spark: SparkSession, data_dir: str, folder: str, files: int) -> None:
-    land_files(read_table(spark, data_dir, "status_messages"), folder, files, "received_at")
+def _batches(table: DataFrame) -> int:
+    return max(2, -(-table.count() // BATCH_ROWS))
 
 
-def _land_posts(spark: SparkSession, data_dir: str, folder: str, files: int) -> None:
+def _land_messages(spark: SparkSession, data_dir: str, folder: str) -> None:
+    messages = read_table(spark, data_dir, "status_messages")
+    land_files(messages, folder, _batches(messages), "received_at")
+
+
+def _land_posts(spark: SparkSession, data_dir: str, folder: str) -> None:
     posts = read_table(spark, data_dir, "posts").select(*POST_COLUMNS) \
         .withColumn("_stored", F.monotonically_increasing_id())
-    posts.repartitionByRange(files, "_stored").sortWithinPartitions("_stored").drop("_stored") \
+    posts.repartitionByRange(_batches(posts), "_stored").sortWithinPartitions("_stored").drop("_stored") \
         .write.mode("append").parquet(folder)
 
 
-def archive_status_stream(spark: SparkSession, data_dir: str, files: int = REPLAY_FILES) -> DataFrame:
+def archive_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "archive")
-    _land_messages(spark, data_dir, f"{work}/source", files)
+    _land_messages(spark, data_dir, f"{work}/source")
     q = jobs.archive_stream(file_messages(spark, f"{work}/source"), f"{work}/raw", f"{work}/checkpoint")
     q.awaitTermination()
     q.stop()
@@ -43,9 +50,9 @@ def archive_status_stream(spark: SparkSession, data_dir: str, files: int = REPLA
         "topic_partition", "msg_offset", "received_at", "msg_value")
 
 
-def ingest_status_stream(spark: SparkSession, data_dir: str, files: int = REPLAY_FILES) -> DataFrame:
+def ingest_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "ingest")
-    _land_messages(spark, data_dir, f"{work}/source", files)
+    _land_messages(spark, data_dir, f"{work}/source")
     q = jobs.ingest_stream(file_messages(spark, f"{work}/source"), Lookups.from_folder(spark, data_dir),
                            f"{work}/posts", f"{work}/rejects", f"{work}/checkpoint")
     q.awaitTermination()
@@ -53,9 +60,9 @@ def ingest_status_stream(spark: SparkSession, data_dir: str, files: int = REPLAY
     return jobs.read_stored(spark, f"{work}/posts")
 
 
-def live_metrics(spark: SparkSession, data_dir: str, files: int = REPLAY_FILES) -> DataFrame:
+def live_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "live-metrics")
-    _land_posts(spark, data_dir, f"{work}/source", files)
+    _land_posts(spark, data_dir, f"{work}/source")
     store = jobs.MetricsStore(spark, f"{work}/store")
     q = jobs.live_metrics_stream(file_posts(spark, f"{work}/source"), store, f"{work}/checkpoint")
     q.awaitTermination()
@@ -63,10 +70,9 @@ def live_metrics(spark: SparkSession, data_dir: str, files: int = REPLAY_FILES)
     return store.metrics()
 
 
-def trending_discussions_stream(spark: SparkSession, data_dir: str,
-                                files: int = REPLAY_FILES) -> DataFrame:
+def trending_discussions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "trending")
-    _land_posts(spark, data_dir, f"{work}/source", files)
+    _land_posts(spark, data_dir, f"{work}/source")
     q = jobs.trending_counts_stream(file_posts(spark, f"{work}/source"), f"{work}/counts",
                                     f"{work}/checkpoint")
     q.awaitTermination()
@@ -78,26 +84,27 @@ def _day_batch(posts: DataFrame) -> F.Column:
     return F.coalesce(F.date_format("created_at", "yyyy-MM-dd"), F.lit("undated"))
 
 
+def _days(posts: DataFrame) -> list[str]:
+    """The calendar days of a table in order, undated posts last: a short
+    list however large the table."""
+    days = [r[0] for r in posts.select(_day_batch(posts).alias("day")).distinct().collect()]
+    return sorted(days, key=lambda day: (day == "undated", day))
+
+
 def append_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append day batches, then replay every batch; each is stored once."""
     work = new_work_dir(spark, "append")
     posts = read_table(spark, data_dir, "posts").select(*POST_COLUMNS)
-    for _ in range(2):
-        write_batches(posts, f"{work}/posts", _day_batch(posts))
-    return read_batches(spark, f"{work}/posts").select(*POST_COLUMNS)
+    for day in 2 * _days(posts):
+        write_batches(posts.where(_day_batch(posts) == day), f"{work}/posts", day)
+    return read_batches(spark, f"{work}/posts", POSTS_DDL).select(*POST_COLUMNS)
 
 
 def metrics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply day batches in order, merging recomputed metrics of touched posts."""
     work = new_work_dir(spark, "upsert")
-    posts = read_table(spark, data_dir, "posts").select(*POST_COLUMNS) \
-        .withColumn("_day", _day_batch(read_table(spark, data_dir, "posts")))
-    # The batch ids are calendar days: a short list however large the table.
-    days = sorted(r[0] for r in posts.select("_day").distinct().collect())
-    if "undated" in days:
-        days.remove("undated")
-        days.append("undated")
+    posts = read_table(spark, data_dir, "posts").select(*POST_COLUMNS)
     store = jobs.MetricsStore(spark, f"{work}/store")
-    for day in days:
-        store.apply(posts.where(F.col("_day") == day).drop("_day"), day)
+    for day in _days(posts):
+        store.apply(posts.where(_day_batch(posts) == day), day)
     return store.metrics()

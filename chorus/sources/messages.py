@@ -42,7 +42,11 @@ def decode(messages: DataFrame) -> DataFrame:
     """
     s = F.col("s")
     value = F.col("msg_value")
-    valid = value.isNotNull() & F.when(
+    # The parser stops after the first value, and a blank text gives NULL.
+    # Nested braces can't be counted by a pattern; strict parsing of the text
+    # as the only element of an array leaves no room for a second value.
+    alone = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>")
+    valid = value.rlike(r"^\s*\{") & s.isNotNull() & F.coalesce(F.size(alone) == 1, F.lit(False)) & F.when(
         s["_corrupt_record"].isNull(), F.lit(True)
     ).otherwise(F.json_object_keys(value).isNotNull())
     is_status = valid & s["id"].isNotNull() & s["lang"].isNotNull()

@@ -32,11 +32,10 @@ def write_batches(df: DataFrame, path: str, batch_id: Column | str | int,
         .parquet(path))
 
 
-def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    reader = spark.read
-    if schema:
-        reader = reader.schema(f"{schema}, {BATCH_COLUMN} string")
-    return reader.parquet(path)
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All batches of a table. The schema is given, as a table whose batches
+    were all empty has a folder but no file to take it from."""
+    return spark.read.schema(f"{schema}, {BATCH_COLUMN} string").parquet(path)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:

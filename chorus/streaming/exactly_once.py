@@ -4,34 +4,39 @@ Each micro-batch is written under its own ``batch_id`` partition with
 dynamic overwrite, so a batch replayed after a failure replaces its first
 attempt. A message delivered again in a *later* batch is recognised by its
 ``(topic_partition, msg_offset)``: the batch is anti-joined with the keys
-stored by earlier batches, reading only the offset range the batch spans in
-each partition (Parquet statistics on the sorted files prune the rest).
+stored by earlier batches. The offsets that the batch spans in each topic
+partition are pushed to the scan as constants, so the statistics of the
+sorted files rule out all but the files that can hold a copy.
 No streaming state grows with the log.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chorus.operators.lookup import maybe_broadcast
 from chorus.sources.messages import MESSAGE_KEY
-from chorus.sources.store import BATCH_COLUMN, table_exists
+from chorus.sources.store import BATCH_COLUMN, read_batches, table_exists
+
+
+KEY_SCHEMA = "topic_partition int, msg_offset bigint"
 
 
 def earlier_keys(batch: DataFrame, paths: list[str], batch_id: int | str) -> DataFrame | None:
     """Keys of ``batch`` already stored under another batch id in ``paths``."""
     spark = batch.sparkSession
-    bounds = batch.groupBy("topic_partition").agg(
-        F.min("msg_offset").alias("_lo"), F.max("msg_offset").alias("_hi"))
+    # One row per topic partition.
+    bounds = batch.groupBy("topic_partition").agg(F.min("msg_offset"), F.max("msg_offset")).collect()
+    spanned = reduce(Column.__or__, [
+        (F.col("topic_partition") == p) & F.col("msg_offset").between(lo, hi) for p, lo, hi in bounds], F.lit(False))
     found = None
     for path in paths:
         if not table_exists(spark, path):
             continue
-        stored = spark.read.parquet(path).where(F.col(BATCH_COLUMN) != F.lit(str(batch_id))) \
-            .select(*MESSAGE_KEY)
-        hits = stored.join(maybe_broadcast(bounds), "topic_partition").where(
-            F.col("msg_offset").between(F.col("_lo"), F.col("_hi"))).select(*MESSAGE_KEY)
+        hits = read_batches(spark, path, KEY_SCHEMA).where(F.col(BATCH_COLUMN) != F.lit(str(batch_id))) \
+            .where(spanned).select(*MESSAGE_KEY)
         found = hits if found is None else found.unionByName(hits)
     return found
 

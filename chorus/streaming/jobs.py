@@ -17,9 +17,10 @@ from chorus.operators.lookup import maybe_broadcast
 from chorus.operators.metrics import METRICS_COLUMNS, discussion_metrics
 from chorus.operators.reactions import POST_COLUMNS, original
 from chorus.plans.ingest import STORED_COLUMNS, Lookups, classify_unique, enrich, rejects
+from chorus.schemas import POSTS_DDL
 from chorus.sources.messages import MESSAGE_KEY
-from chorus.sources.store import BATCH_COLUMN, table_exists, write_batches
-from chorus.streaming.exactly_once import unseen
+from chorus.sources.store import BATCH_COLUMN, read_batches, table_exists, write_batches
+from chorus.streaming.exactly_once import KEY_SCHEMA, unseen
 
 METRIC_BUCKETS = 64
 
@@ -61,15 +62,17 @@ def ingest_batch(batch: DataFrame, batch_id: int, lookups: Lookups, posts_path:
 
 
 def ingest_stream(messages: DataFrame, lookups: Lookups, posts_path: str, rejects_path: str,
-                  checkpoint: str, mode: str = "original", available_now: bool = True):
+                  checkpoint: str, mode: str = "original", available_now: bool = True,
+                  model_factory=None):
+    """``model_factory`` makes the classifier that scores texts, once per task."""
     def handle(df: DataFrame, bid: int) -> None:
-        ingest_batch(df, bid, lookups, posts_path, rejects_path, mode)
+        ingest_batch(df, bid, lookups, posts_path, rejects_path, mode, model_factory)
 
     return _run(messages, handle, checkpoint, available_now)
 
 
 def read_stored(spark: SparkSession, posts_path: str) -> DataFrame:
-    return spark.read.parquet(posts_path).select(*STORED_COLUMNS)
+    return read_batches(spark, posts_path, f"{KEY_SCHEMA}, {POSTS_DDL}").select(*STORED_COLUMNS)
 
 
 # -- live metrics ------------------------------------------------------------
@@ -109,12 +112,12 @@ class MetricsStore:
         buckets = [r[0] for r in touched.select(self._bucket(F.col("tweet_id"))).distinct().collect()]
         if not buckets:
             return
-        stored = spark.read.parquet(self.posts_path).where(F.col("bucket").isin(buckets))
+        stored = read_batches(spark, self.posts_path, f"{POSTS_DDL}, bucket int").where(F.col("bucket").isin(buckets))
         relevant = stored.join(maybe_broadcast(touched), original() == F.col("tweet_id"), "left_semi")
         fresh = discussion_metrics(relevant.select(*POST_COLUMNS)) \
             .withColumn("bucket", self._bucket(F.col("tweet_id")))
         if table_exists(spark, self.metrics_path):
-            old = spark.read.parquet(self.metrics_path).where(F.col("bucket").isin(buckets))
+            old = spark.read.schema(fresh.schema).parquet(self.metrics_path).where(F.col("bucket").isin(buckets))
             keep = old.join(touched, "tweet_id", "left_anti")
             merged = keep.unionByName(fresh)
         else:
@@ -133,7 +136,10 @@ class MetricsStore:
         jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
 
     def metrics(self) -> DataFrame:
-        return self.spark.read.parquet(self.metrics_path).select(*METRICS_COLUMNS)
+        empty = discussion_metrics(self.spark.createDataFrame([], POSTS_DDL))
+        if not table_exists(self.spark, self.metrics_path):
+            return empty
+        return self.spark.read.schema(empty.schema).parquet(self.metrics_path).select(*METRICS_COLUMNS)
 
 
 def live_metrics_stream(posts: DataFrame, store: MetricsStore, checkpoint: str,

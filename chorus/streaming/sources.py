@@ -16,15 +16,18 @@ from chorus.schemas import POSTS_DDL, STATUS_MESSAGES_DDL
 
 def kafka_messages(spark: SparkSession, bootstrap_servers: str, topic: str,
                    starting_offsets: str = "latest",
-                   max_offsets_per_trigger: int | None = None) -> DataFrame:
-    """Subscribe to a topic; needs the Spark Kafka connector on the classpath."""
+                   max_offsets_per_trigger: int = 500_000) -> DataFrame:
+    """Subscribe to a topic; needs the Spark Kafka connector on the classpath.
+
+    A micro-batch takes at most ``max_offsets_per_trigger`` messages, also
+    when the job catches up after a pause.
+    """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", topic)
               .option("startingOffsets", starting_offsets)
+              .option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
               .option("failOnDataLoss", "false"))
-    if max_offsets_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     return reader.load().select(
         F.col("partition").alias("topic_partition"),
         F.col("offset").alias("msg_offset"),

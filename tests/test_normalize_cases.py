@@ -121,3 +121,16 @@ def test_corrected_mode_keeps_quotes_and_own_repost_identity(spark):
     assert [r.reject_reason for r in got] == [None, None]
     assert got[0].kind == "quote" and got[0].retweet_of == 200
     assert got[1].id == 1 and got[1].created_at == datetime(2024, 1, 1, 10, 0, 0)
+
+
+def test_only_one_whole_object_is_valid_json(spark):
+    from chorus.sources.messages import decode
+
+    # Made-up values: blank, cut off, followed by more, and two in one.
+    status = '{"id": 1, "lang": "en", "text": "a } b"}'
+    values = {status: True, f"  {status}\n": True, "{}": True, "": False, "   ": False, f"{status} more": False,
+              status * 2: False, f"{status}, {status}": False, "[1]": False, '{"id": 1': False, "null": False}
+    rows = [(0, i, None, v) for i, v in enumerate([*values, None])]
+    messages = spark.createDataFrame(rows, "topic_partition int, msg_offset bigint, received_at timestamp, msg_value string")
+    got = {r.msg_value: r.valid_json for r in decode(messages).select("msg_value", "valid_json").collect()}
+    assert got == {**values, None: False}

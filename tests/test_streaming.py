@@ -81,3 +81,30 @@ def test_archive_drops_repeats_in_later_batches(spark):
     raw = spark.read.parquet(f"{work}/raw").select(
         "topic_partition", "msg_offset", "received_at", "msg_value")
     assert assert_same_bag(raw, reference_sql.load("dedupe_messages"), folder) > 0
+
+
+def test_ingest_goes_on_after_a_batch_that_rejected_or_stored_nothing(spark):
+    from chorus.streaming.jobs import ingest_batch
+
+    folder = data_dir("odd")
+    lookups = Lookups.from_folder(spark, folder)
+    messages = read_table(spark, folder, "status_messages")
+    rejected = spark.createDataFrame([(0, i, None, "no status") for i in range(3)], messages.select(
+        "topic_partition", "msg_offset", "received_at", "msg_value").schema)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for batch in range(2):
+        ingest_batch(rejected, batch, lookups, f"{work}/posts", f"{work}/rejects")
+    assert jobs.read_stored(spark, f"{work}/posts").count() == 0
+    assert spark.read.parquet(f"{work}/rejects").count() == 3
+
+
+def test_metrics_stay_readable_after_bare_retweets_only(spark):
+    from chorus.schemas import POSTS_DDL
+
+    store = jobs.MetricsStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    bare = spark.createDataFrame([(1, "RT", "en", None, False, 1, None, 9, False, None, None, None, [])], POSTS_DDL)
+    reply = spark.createDataFrame([(2, "no", "en", None, False, 1, 9, None, False, 0.1, None, None, [])], POSTS_DDL)
+    store.apply(bare, 0)
+    assert store.metrics().count() == 0
+    store.apply(reply, 1)
+    assert [(r.tweet_id, r.bare_rts, r.all_re) for r in store.metrics().collect()] == [(9, 1, 1.0)]
