@@ -4,15 +4,17 @@ Every pair is never formed. A score of at least ``t`` needs
 ``shorter/longer >= 3t - 2`` and at least ``m >= (3t - 1) / (1/|a| + 1/|b|)``
 shared characters (each match pairs equal characters). Strings become sets
 of ``character#occurrence`` tokens sorted rarest first; by the prefix
-principle two strings sharing ``m`` tokens share a token among the first
-``n - m + 1`` of each, with ``m`` taken at its smallest over the lengths the
-first bound allows. Only strings sharing a prefix token are paired, so the
-join is exact and its work grows with the candidates, not the product.
+principle two strings sharing ``m`` tokens share two of the first
+``n - m + 2`` of each, with ``m`` taken at its smallest over the lengths the
+first bound allows. Only strings sharing such a pair of tokens are compared,
+so the join is exact and its work grows with the candidates, not the product.
+Pairs are far more selective keys than single characters, of which there are
+only as many as letters.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chorus.functions.jaro import code_points, with_jaro
@@ -36,13 +38,25 @@ def _tokenised(strings: DataFrame, side: str) -> DataFrame:
                              tokens.alias("tokens"))
 
 
-def _prefix_length(n, t: float):
-    """Tokens to keep of a string of ``n`` code points for threshold ``t``."""
+def _least_overlap(n: Column, t: float) -> Column:
+    """Tokens that a string of ``n`` code points shares with any partner at least."""
     ratio = 3 * t - 2 - TOLERANCE
     partner = F.greatest(F.lit(1), F.ceil(n * F.lit(max(ratio, 0.0))))
     need = F.lit(3 * t - 1 - TOLERANCE) * n * partner / (n + partner)
-    overlap = F.greatest(F.lit(1), F.ceil(need - F.lit(1e-9)))
-    return F.greatest(F.lit(1), n - overlap + 1)
+    return F.greatest(F.lit(1), F.ceil(need - F.lit(1e-9))).cast("int")
+
+
+def _keys(ordered: Column, n: Column, t: float) -> Column:
+    """Join keys of a string: the pairs of tokens in its prefix, hashed.
+
+    Where one shared token can be enough, each token is a key as well.
+    """
+    overlap = _least_overlap(n, t)
+    prefix = F.slice(ordered, 1, n - F.greatest(overlap, F.lit(2)) + 2)
+    pairs = F.flatten(F.transform(prefix, lambda a, i: F.transform(
+        F.slice(prefix, i + 2, F.size(prefix)), lambda b: F.xxhash64(a["tok"], b["tok"]))))
+    single = F.transform(F.filter(ordered, lambda _: overlap == 1), lambda a: F.xxhash64(a["tok"]))
+    return F.concat(pairs, single)
 
 
 def similarity_join(left: DataFrame, right: DataFrame, threshold: float = DEFAULT_THRESHOLD,
@@ -62,16 +76,12 @@ def similarity_join(left: DataFrame, right: DataFrame, threshold: float = DEFAUL
     ranked = exploded.join(maybe_broadcast(freq), "tok")
     ordered = ranked.groupBy("side", "s", "n").agg(
         F.array_sort(F.collect_list(F.struct("f", "tok"))).alias("ordered"))
-    prefixes = ordered.select(
-        "side", "s", "n",
-        F.explode(F.slice("ordered", 1, _prefix_length(F.col("n"), threshold))).alias("p"),
-    ).select("side", "s", "n", F.col("p.tok").alias("tok"))
-    lp = prefixes.where("side = 'l'").select(F.col("s").alias("left_token"),
-                                             F.col("n").alias("ln"), "tok")
-    rp = prefixes.where("side = 'r'").select(F.col("s").alias("right_token"),
-                                             F.col("n").alias("rn"), "tok")
+    keyed = ordered.select(
+        "side", "s", "n", F.explode(_keys(F.col("ordered"), F.col("n"), threshold)).alias("key"))
+    lp = keyed.where("side = 'l'").select(F.col("s").alias("left_token"), F.col("n").alias("ln"), "key")
+    rp = keyed.where("side = 'r'").select(F.col("s").alias("right_token"), F.col("n").alias("rn"), "key")
     ratio = max(3 * threshold - 2 - TOLERANCE, 0.0)
-    pairs = lp.join(rp, "tok").where(
+    pairs = lp.join(rp, "key").where(
         F.least("ln", "rn") >= F.lit(ratio) * F.greatest("ln", "rn")
     ).select("left_token", "right_token").distinct()
     scored = with_jaro(pairs, "left_token", "right_token", "score", variant)

@@ -196,6 +196,42 @@ def discussion_countries(posts: DataFrame) -> DataFrame:
     )
 
 
+def verified_reach_share(posts: DataFrame) -> DataFrame:
+    """Per discussed post: weighted reach, the part of it from verified users, and its share.
+
+    Posts with bare reposts only are included; the share is NULL where nobody has a follower.
+    """
+    weight = follower_weight(F.col("user_followers"))
+    reach = participation(posts).where("original IS NOT NULL").groupBy("original").agg(
+        F.sum(weight).alias("resonance_adjusted"),
+        F.sum(F.when(F.col("user_verified"), weight).otherwise(0.0)).alias("verified_reach"),
+    )
+    return reach.withColumn(
+        "verified_share", F.col("verified_reach") / F.nullif(F.col("resonance_adjusted"), F.lit(0.0)))
+
+
+def factcheck_effect(posts: DataFrame) -> DataFrame:
+    """Stance of reactions before and after the first one that links a fact-check.
+
+    One row per discussed post with such a reaction. Reactions of exactly that
+    time are on neither side, and undated ones are left out.
+    """
+    dated = distinct_reactions(posts).where("original IS NOT NULL AND created_at IS NOT NULL")
+    first = dated.where("factchecked").groupBy("original").agg(F.min("created_at").alias("first_factcheck"))
+    score = F.col("positive_score")
+    stances = _stance(score, POSITIVE_ABOVE, NEGATIVE_BELOW)
+    sides = {"before": F.col("created_at") < F.col("first_factcheck"),
+             "after": F.col("created_at") > F.col("first_factcheck")}
+    counts = [column for side, inside in sides.items() for column in (
+        F.count_if(inside).alias(f"{side}_re"), F.avg(F.when(inside, score)).alias(f"{side}_score"),
+        *(F.count_if(inside & stance).alias(f"{side}_{name}") for name, stance in zip(("pos", "neu", "neg"), stances)))]
+    summed = dated.join(first, "original").groupBy("original", "first_factcheck").agg(*counts)
+    contro = [controversiality_score(
+        *(F.col(f"{side}_{name}") for name in ("pos", "neu", "neg")), F.nullif(F.col(f"{side}_re"), F.lit(0)),
+    ).alias(f"{side}_controversiality") for side in sides]
+    return summed.select("original", "first_factcheck", "before_re", "after_re", "before_score", "after_score", *contro)
+
+
 def controversiality(posts: DataFrame) -> DataFrame:
     """Per non-NULL original with reactions: stance counts, reach and score."""
     s = discussion_summary(posts).where(F.col("all_re") > 0)

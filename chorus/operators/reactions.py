@@ -17,7 +17,7 @@ NULLs compare equal in both and keyword arrays compare element by element.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BARE_TEXT = "RT"
@@ -117,6 +117,18 @@ def polar_reactions(posts: DataFrame, positive_above: float = 0.6,
     )
 
 
+def language_mix(posts: DataFrame) -> DataFrame:
+    """Distinct reactions per discussed post and language, and its number of known languages.
+
+    An unknown language is a row of its own and doesn't count as a language.
+    """
+    distinct = posts.where(is_reaction()).select(
+        "id", original().alias("original"), *REACTION_COLUMNS[2:], "lang").distinct()
+    mix = distinct.groupBy("original", "lang").agg(F.count(F.lit(1)).alias("reactions"))
+    # The window holds one row per language of a post.
+    return mix.withColumn("languages", F.count("lang").over(Window.partitionBy("original")))
+
+
 def participation_entries(posts: DataFrame, include_null_original: bool = False) -> DataFrame:
     """One entry per post and the discussed post it counts towards.
 

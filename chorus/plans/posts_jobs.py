@@ -55,6 +55,18 @@ def discussion_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.discussion_reach(_posts(spark, data_dir))
 
 
+def verified_reach_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.verified_reach_share(_posts(spark, data_dir))
+
+
+def factcheck_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.factcheck_effect(_posts(spark, data_dir))
+
+
+def language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reactions.language_mix(_posts(spark, data_dir))
+
+
 def discussion_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.discussion_countries(_posts(spark, data_dir))
 

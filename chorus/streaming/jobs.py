@@ -23,6 +23,7 @@ from chorus.sources.store import BATCH_COLUMN, read_batches, table_exists, write
 from chorus.streaming.exactly_once import KEY_SCHEMA, unseen
 
 METRIC_BUCKETS = 64
+WINDOW_COUNTS = "window_start timestamp, window_end timestamp, original bigint, rows bigint"
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
@@ -152,31 +153,27 @@ def live_metrics_stream(posts: DataFrame, store: MetricsStore, checkpoint: str,
 def trending_counts_stream(posts: DataFrame, counts_path: str, checkpoint: str,
                            window: str = "1 hour", slide: str = "15 minutes",
                            available_now: bool = True):
-    """Rows per discussed post in sliding event-time windows, updated per batch.
+    """Rows per discussed post in sliding event-time windows, counted per batch.
 
-    No watermark: late rows are never dropped, so window state is kept (use
-    a RocksDB state store at scale). Each batch writes the windows it
-    updated; the newest total of a window is its largest.
+    Each batch stores the counts of its own rows, and :func:`trending_top`
+    adds them up. So late rows count however late they are, and no streaming
+    state is kept.
     """
-    counts = posts.where(original().isNotNull() & F.col("created_at").isNotNull()) \
-        .groupBy(F.window("created_at", window, slide).alias("w"), original().alias("original")) \
-        .agg(F.count(F.lit(1)).alias("rows"))
-
     def handle(df: DataFrame, bid: int) -> None:
-        out = df.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                        "original", "rows")
-        write_batches(out, counts_path, bid)
+        counts = df.where(original().isNotNull() & F.col("created_at").isNotNull()) \
+            .groupBy(F.window("created_at", window, slide).alias("w"), original().alias("original")) \
+            .agg(F.count(F.lit(1)).alias("rows"))
+        write_batches(counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                                    "original", "rows"), counts_path, bid)
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(handle) \
-        .option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _run(posts, handle, checkpoint, available_now)
 
 
 def trending_top(spark: SparkSession, counts_path: str, k: int = 10) -> DataFrame:
+    """The ``k`` most discussed posts of each window, over all batches."""
     from chorus.operators.activity import rank_within
 
-    latest = spark.read.parquet(counts_path).groupBy("window_start", "window_end", "original") \
-        .agg(F.max("rows").alias("rows"))
-    return rank_within(latest, "window_start", "original", "rows", k) \
+    counts = read_batches(spark, counts_path, WINDOW_COUNTS).groupBy("window_start", "window_end", "original") \
+        .agg(F.sum("rows").alias("rows"))
+    return rank_within(counts, "window_start", "original", "rows", k) \
         .select("window_start", "window_end", "original", "rows", "rank")

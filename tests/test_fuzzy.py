@@ -60,10 +60,10 @@ def _brute_pairs(left, right, threshold, standard):
 
 
 @pytest.mark.parametrize("variant", ["standard", "original"])
-@pytest.mark.parametrize("threshold", [0.85, 0.7])
+@pytest.mark.parametrize("threshold", [0.95, 0.9, 0.85, 0.7, 0.5])
 def test_join_equals_brute_force_on_small_sets(spark, variant, threshold):
-    left = ["paris", "pariss", "londn", "berlin", "brelin", "x", "", "ab", "москва"]
-    right = ["paris", "london", "berlin", "moskva", "москва", "a", "", "ba"]
+    left = ["paris", "pariss", "londn", "berlin", "brelin", "x", "", "ab", "москва", "abcdefghij", "aab"]
+    right = ["paris", "london", "berlin", "moskva", "москва", "a", "", "ba", "x", "abcdefg", "aaab"]
     got = similarity_join(spark.createDataFrame([(s,) for s in left], "s string"),
                           spark.createDataFrame([(s,) for s in right], "s string"),
                           threshold, variant)

@@ -11,6 +11,7 @@ POSTS_QUERIES = [
     "participation", "stance_counts", "discussion_reach", "discussion_countries",
     "controversiality", "discussion_metrics", "discussion_metrics_corrected",
     "discussion_quality", "rank_discussions", "top_controversial", "metrics_page",
+    "verified_reach_share", "language_mix",
 ]
 
 
@@ -21,3 +22,12 @@ def test_posts_query_matches_sql(spark, name, scale):
     df = getattr(posts_jobs, name)(spark, folder)
     n = assert_same_bag(df, reference_sql.load(name), folder)
     assert n > 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_factcheck_effect_matches_sql(spark, scale):
+    # Means of short scores often end in a 5 at the seventh digit, where
+    # rounding to six would turn on the order of summing.
+    folder = data_dir(scale)
+    df = posts_jobs.factcheck_effect(spark, folder)
+    assert assert_same_bag(df, reference_sql.load("factcheck_effect"), folder, digits=12) > 0
