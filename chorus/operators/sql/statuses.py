@@ -182,6 +182,23 @@ SELECT topic_partition, msg_offset, kind, id, text, lang, created_at, user_verif
 FROM fl WHERE kind IN ('reply', 'reply_quote', 'retweeted_quote', 'quote', 'retweet') AND NOT missing
 """
 
+DISCUSSION_AUDIENCE = FLATTENED + """, authors AS (
+    SELECT DISTINCT topic_partition, msg_offset,
+           CASE WHEN json_valid(msg_value) THEN CAST(json_extract_string(msg_value, '$.user.id') AS BIGINT) END AS user_id
+    FROM status_messages
+), best AS (
+    SELECT coalesce(retweet_of, reply_to) AS original, user_id, count(*) AS times,
+           coalesce(bool_or(CAST(user_verified AS BOOLEAN)), false) AS verified,
+           greatest(coalesce(max(CAST(user_followers AS BIGINT)), 0), 0) AS followers
+    FROM fl JOIN authors USING (topic_partition, msg_offset)
+    WHERE kind IN ('reply', 'reply_quote', 'retweeted_quote', 'retweet') AND NOT missing AND user_id IS NOT NULL
+    GROUP BY ALL
+)
+SELECT original, CAST(sum(times) AS BIGINT) AS reactions, count(*) AS users,
+       count(*) FILTER (WHERE verified) AS verified_users, CAST(sum(followers) AS BIGINT) AS audience
+FROM best GROUP BY original
+"""
+
 LOCATION_ROUTES = FLATTENED + """
 SELECT topic_partition, msg_offset, kind, location,
        CASE WHEN location IS NULL THEN 'none'
@@ -296,6 +313,7 @@ QUERIES = {
     "bare_retweet_posts": BARE_RETWEET_POSTS,
     "normalize_statuses": NORMALIZED_STATUSES,
     "normalize_statuses_corrected": NORMALIZED_STATUSES_CORRECTED,
+    "discussion_audience": DISCUSSION_AUDIENCE,
     "route_by_location": LOCATION_ROUTES,
     "conform_posts": CONFORMED_POSTS,
     "embedded_links": EMBEDDED_LINKS,

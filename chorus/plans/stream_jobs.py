@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chorus.operators import normalize, stream_stats
+from chorus.operators import audience, normalize, stream_stats
 from chorus.sources import messages as msgs
 from chorus.sources.tables import read_table
 
@@ -65,6 +65,10 @@ def normalize_statuses_corrected(spark: SparkSession, data_dir: str) -> DataFram
     return normalize.normalize_statuses(_messages(spark, data_dir), mode="corrected")
 
 
+def discussion_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audience.discussion_audience(_messages(spark, data_dir))
+
+
 def route_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize.route_by_location(_messages(spark, data_dir))
 
