@@ -24,6 +24,7 @@ from chorus.functions.ranking import rank_descending, round_significant, top_k_w
 from chorus.operators.reactions import (
     PARTICIPATION_COLUMNS,
     REACTION_COLUMNS,
+    bare_retweet_counts,
     distinct_reactions,
     participation,
     participation_entries,
@@ -113,6 +114,44 @@ def discussion_summary(posts: DataFrame, include_null_original: bool = False) ->
     )
 
 
+SUMMARY_DDL = (
+    "original bigint, earliest timestamp, last_seen timestamp, resonance bigint, resonance_adjusted double, "
+    "verified_users bigint, countries_set array<string>, all_re bigint, pos_re bigint, neu_re bigint, neg_re bigint, "
+    "factchecked_re bigint, scored_re bigint, bare_total bigint")
+
+
+def summary_parts(reactions: DataFrame, participants: DataFrame, posts: DataFrame) -> DataFrame:
+    """The summary as parts to be merged, from distinct rows that are known already.
+
+    ``reactions`` and ``participants`` are rows of A and R; of ``posts`` only
+    the bare reposts are counted. A discussed post has up to three rows,
+    whose absent numbers are NULL.
+    """
+    pos, neu, neg = _stance(F.col("positive_score"), POSITIVE_ABOVE, NEGATIVE_BELOW)
+    reacted = reactions.groupBy("original").agg(
+        F.count(F.lit(1)).alias("all_re"), F.count_if(pos).alias("pos_re"), F.count_if(neu).alias("neu_re"),
+        F.count_if(neg).alias("neg_re"), F.count_if(F.col("factchecked")).alias("factchecked_re"),
+        F.count("positive_score").alias("scored_re"))
+    reached = participants.groupBy("original").agg(
+        F.min("created_at").alias("earliest"), F.max("created_at").alias("last_seen"),
+        F.count(F.lit(1)).alias("resonance"),
+        F.sum(follower_weight(F.col("user_followers"))).alias("resonance_adjusted"),
+        F.count_if(F.col("user_verified")).alias("verified_users"), F.collect_set("country").alias("countries_set"))
+    bare = bare_retweet_counts(posts).where("original IS NOT NULL").withColumnRenamed("bare_rts", "bare_total")
+    return reacted.unionByName(reached, allowMissingColumns=True).unionByName(bare, allowMissingColumns=True)
+
+
+def merge_summaries(parts: DataFrame) -> DataFrame:
+    """One summary row per discussed post from the parts of several batches."""
+    counts = ["resonance", "resonance_adjusted", "verified_users", "all_re", "pos_re", "neu_re", "neg_re",
+              "factchecked_re", "scored_re", "bare_total"]
+    return parts.groupBy("original").agg(
+        F.min("earliest").alias("earliest"), F.max("last_seen").alias("last_seen"),
+        # Countries are few, so the lists of all batches stay short.
+        F.array_distinct(F.flatten(F.collect_set("countries_set"))).alias("countries_set"),
+        *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts))
+
+
 def controversiality_score(pos: Column, neu: Column, neg: Column, total: Column) -> Column:
     """1 - (|pos - neg| + neu) / total."""
     return F.lit(1.0) - (F.abs(pos - neg) + neu) / total
@@ -125,7 +164,12 @@ def discussion_metrics(posts: DataFrame, corrected: bool = False) -> DataFrame:
     participation time, neutrality counts neutral reactions and treats absent
     bare reposts as 0, and ``verified_users`` is added.
     """
-    s = discussion_summary(posts).where(F.col("all_re") > 0)
+    return summary_metrics(discussion_summary(posts), corrected)
+
+
+def summary_metrics(summary: DataFrame, corrected: bool = False) -> DataFrame:
+    """The metrics of :func:`discussion_metrics` from a :func:`discussion_summary`."""
+    s = summary.where(F.col("all_re") > 0)
     all_re = F.col("all_re").cast("double")
     pos = F.col("pos_re").cast("double")
     neu = F.col("neu_re").cast("double")

@@ -80,14 +80,10 @@ def trending_discussions_stream(spark: SparkSession, data_dir: str) -> DataFrame
     return jobs.trending_top(spark, f"{work}/counts")
 
 
-def _day_batch(posts: DataFrame) -> F.Column:
-    return F.coalesce(F.date_format("created_at", "yyyy-MM-dd"), F.lit("undated"))
-
-
 def _days(posts: DataFrame) -> list[str]:
     """The calendar days of a table in order, undated posts last: a short
     list however large the table."""
-    days = [r[0] for r in posts.select(_day_batch(posts).alias("day")).distinct().collect()]
+    days = [r[0] for r in posts.select(jobs.created_day().alias("day")).distinct().collect()]
     return sorted(days, key=lambda day: (day == "undated", day))
 
 
@@ -96,15 +92,15 @@ def append_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "append")
     posts = read_table(spark, data_dir, "posts").select(*POST_COLUMNS)
     for day in 2 * _days(posts):
-        write_batches(posts.where(_day_batch(posts) == day), f"{work}/posts", day)
+        write_batches(posts.where(jobs.created_day() == day), f"{work}/posts", day)
     return read_batches(spark, f"{work}/posts", POSTS_DDL).select(*POST_COLUMNS)
 
 
 def metrics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply day batches in order, merging recomputed metrics of touched posts."""
+    """Apply day batches in order, adding what each brings to the metrics."""
     work = new_work_dir(spark, "upsert")
     posts = read_table(spark, data_dir, "posts").select(*POST_COLUMNS)
     store = jobs.MetricsStore(spark, f"{work}/store")
     for day in _days(posts):
-        store.apply(posts.where(_day_batch(posts) == day), day)
+        store.apply(posts.where(jobs.created_day() == day), day)
     return store.metrics()

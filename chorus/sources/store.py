@@ -15,12 +15,13 @@ BATCH_COLUMN = "batch_id"
 
 
 def write_batches(df: DataFrame, path: str, batch_id: Column | str | int,
-                  sort_by: list[str] | None = None) -> None:
+                  sort_by: list[str] | None = None, within: list[str] | None = None) -> None:
     """Write rows under their batch id, replacing those batches if present.
 
     ``batch_id`` may be a constant (one batch) or a column (many batches in
     one job). ``sort_by`` orders rows inside each file, which keeps Parquet
-    min/max statistics tight for later range filters.
+    min/max statistics tight for later range filters. ``within`` names columns
+    whose folders hold those of the batches, so that readers can skip them.
     """
     bid = batch_id if isinstance(batch_id, Column) else F.lit(str(batch_id))
     out = df.withColumn(BATCH_COLUMN, bid.cast("string"))
@@ -28,7 +29,7 @@ def write_batches(df: DataFrame, path: str, batch_id: Column | str | int,
         out = out.sortWithinPartitions(BATCH_COLUMN, *sort_by)
     (out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN)
+        .partitionBy(*(within or []), BATCH_COLUMN)
         .parquet(path))
 
 

@@ -7,22 +7,24 @@ write idempotently (see :mod:`chorus.streaming.exactly_once`).
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chorus.operators.lookup import maybe_broadcast
-from chorus.operators.metrics import METRICS_COLUMNS, discussion_metrics
-from chorus.operators.reactions import POST_COLUMNS, original
+from chorus.operators.metrics import (
+    SUMMARY_DDL,
+    discussion_metrics,
+    merge_summaries,
+    summary_metrics,
+    summary_parts,
+)
+from chorus.operators.reactions import POST_COLUMNS, distinct_reactions, original, participation
 from chorus.plans.ingest import STORED_COLUMNS, Lookups, classify_unique, enrich, rejects
 from chorus.schemas import POSTS_DDL
 from chorus.sources.messages import MESSAGE_KEY
 from chorus.sources.store import BATCH_COLUMN, read_batches, table_exists, write_batches
 from chorus.streaming.exactly_once import KEY_SCHEMA, unseen
 
-METRIC_BUCKETS = 64
 WINDOW_COUNTS = "window_start timestamp, window_end timestamp, original bigint, rows bigint"
 
 
@@ -78,69 +80,61 @@ def read_stored(spark: SparkSession, posts_path: str) -> DataFrame:
 
 # -- live metrics ------------------------------------------------------------
 
-def metric_bucket(col) -> F.Column:
-    return F.pmod(F.xxhash64(col), F.lit(METRIC_BUCKETS)).cast("int")
+def created_day() -> F.Column:
+    """The calendar day a post was created, or ``undated``."""
+    return F.coalesce(F.date_format("created_at", "yyyy-MM-dd"), F.lit("undated"))
 
 
 class MetricsStore:
-    """A stored posts table and the metrics table kept current from it.
+    """Metrics kept current by what each batch of posts adds to them.
 
-    Posts are stored by ``(bucket, batch_id)``, where ``bucket`` hashes the
-    discussed post, so recomputing a few discussions reads only their
-    buckets. Metrics are stored by the same bucket; a merge rewrites only
-    the buckets a batch touched.
+    The metrics count distinct rows, so the store remembers the reactions and
+    participations counted so far, by the day they were created. A batch is
+    compared with the rows of its own days only; what is new is stored under
+    the batch's id, together with its counts per discussed post. Readers add
+    the counts up. A batch applied again replaces what it added before.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = METRIC_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets
-        self.posts_path = f"{self.root}/posts"
-        self.metrics_path = f"{self.root}/metrics"
 
-    def _bucket(self, col) -> F.Column:
-        return F.pmod(F.xxhash64(col), F.lit(self.buckets)).cast("int")
+    def _add_new(self, rows: DataFrame, name: str, batch_id: int | str, days: list[str]) -> DataFrame:
+        """Store the distinct ``rows`` that no other batch has, and return them."""
+        path, columns, schema = f"{self.root}/{name}", rows.columns, _ddl(rows)
+        fresh = rows.where("original IS NOT NULL").withColumn("day", created_day())
+        if table_exists(self.spark, path):
+            known = read_batches(self.spark, path, f"{schema}, day string") \
+                .where(F.col("day").isin(days) & (F.col(BATCH_COLUMN) != F.lit(str(batch_id)))).drop(BATCH_COLUMN)
+            # Grouping treats NULLs as equal, which a join would not.
+            fresh = fresh.withColumn("known", F.lit(0)).unionByName(known.withColumn("known", F.lit(1))) \
+                .groupBy(*columns, "day").agg(F.max("known").alias("known")).where("known = 0").drop("known")
+        write_batches(fresh, path, batch_id, within=["day"])
+        return read_batches(self.spark, path, f"{schema}, day string") \
+            .where(F.col(BATCH_COLUMN) == F.lit(str(batch_id))).select(*columns)
 
     def apply(self, batch: DataFrame, batch_id: int | str) -> None:
-        """Store a batch of posts, then recompute and merge what it touched."""
-        spark = self.spark
-        rows = batch.select(*POST_COLUMNS).withColumn("bucket", self._bucket(original()))
-        (rows.withColumn(BATCH_COLUMN, F.lit(str(batch_id)))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket", BATCH_COLUMN).parquet(self.posts_path))
-        touched = rows.select(original().alias("tweet_id")).where("tweet_id IS NOT NULL").distinct()
-        # One row per touched bucket: bounded by the bucket count.
-        buckets = [r[0] for r in touched.select(self._bucket(F.col("tweet_id"))).distinct().collect()]
-        if not buckets:
-            return
-        stored = read_batches(spark, self.posts_path, f"{POSTS_DDL}, bucket int").where(F.col("bucket").isin(buckets))
-        relevant = stored.join(maybe_broadcast(touched), original() == F.col("tweet_id"), "left_semi")
-        fresh = discussion_metrics(relevant.select(*POST_COLUMNS)) \
-            .withColumn("bucket", self._bucket(F.col("tweet_id")))
-        if table_exists(spark, self.metrics_path):
-            old = spark.read.schema(fresh.schema).parquet(self.metrics_path).where(F.col("bucket").isin(buckets))
-            keep = old.join(touched, "tweet_id", "left_anti")
-            merged = keep.unionByName(fresh)
-        else:
-            merged = fresh
-        staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        merged.write.parquet(staging)
-        (spark.read.parquet(staging).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
-         .parquet(self.metrics_path))
-        self._remove(staging)
-
-    def _remove(self, path: str) -> None:
-        """Delete a staging folder this store wrote itself."""
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(path)
-        jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+        """Count what a batch of posts adds to each discussion."""
+        posts = batch.select(*POST_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            # The calendar days of one batch: a short list.
+            days = [r[0] for r in posts.select(created_day()).distinct().collect()]
+            reactions = self._add_new(distinct_reactions(posts), "reactions", batch_id, days)
+            participants = self._add_new(participation(posts), "participations", batch_id, days)
+            write_batches(summary_parts(reactions, participants, posts), f"{self.root}/counts", batch_id)
+        finally:
+            posts.unpersist()
 
     def metrics(self) -> DataFrame:
-        empty = discussion_metrics(self.spark.createDataFrame([], POSTS_DDL))
-        if not table_exists(self.spark, self.metrics_path):
-            return empty
-        return self.spark.read.schema(empty.schema).parquet(self.metrics_path).select(*METRICS_COLUMNS)
+        """The metrics of all batches together."""
+        path = f"{self.root}/counts"
+        if not table_exists(self.spark, path):
+            return discussion_metrics(self.spark.createDataFrame([], POSTS_DDL))
+        return summary_metrics(merge_summaries(read_batches(self.spark, path, SUMMARY_DDL)))
+
+
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema)
 
 
 def live_metrics_stream(posts: DataFrame, store: MetricsStore, checkpoint: str,

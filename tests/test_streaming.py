@@ -108,3 +108,36 @@ def test_metrics_stay_readable_after_bare_retweets_only(spark):
     assert store.metrics().count() == 0
     store.apply(reply, 1)
     assert [(r.tweet_id, r.bare_rts, r.all_re) for r in store.metrics().collect()] == [(9, 1, 1.0)]
+
+
+def test_metrics_count_rows_once_across_batches_and_replays(spark):
+    from chorus.operators.metrics import discussion_metrics
+    from chorus.operators.reactions import POST_COLUMNS
+
+    posts = read_table(spark, data_dir("odd"), "posts").select(*POST_COLUMNS)
+    # The last two batches share rows, as when posts are delivered again.
+    parts = [posts.where(F.pmod("id", F.lit(3)) == 0), posts.where("reply_to IS NOT NULL AND pmod(id, 3) > 0"),
+             posts.where("reply_to IS NULL AND pmod(id, 3) > 0 OR id IS NULL")]
+    repeated = parts[1].where(F.coalesce(F.col("text") != "RT", F.lit(True)))
+    store = jobs.MetricsStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    for number, batch in [*enumerate(parts), (3, repeated), (1, parts[1]), (0, parts[0])]:
+        store.apply(batch, number)
+    columns = ["tweet_id", "earliest", "resonance", "pos_re", "neg_re", "bare_rts", "all_re", "countries"]
+    got, want = (sorted(map(tuple, df.select(*columns).collect()), key=str)
+                 for df in (store.metrics(), discussion_metrics(posts)))
+    assert got == want and got
+
+
+def test_a_batch_reads_only_the_offsets_it_spans(spark):
+    from chorus.streaming.exactly_once import earlier_keys
+
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    log = spark.range(100).selectExpr("0 AS topic_partition", "id AS msg_offset")
+    log.selectExpr("*", "'0' AS batch_id").write.mode("append").partitionBy("batch_id").parquet(path)
+    known = earlier_keys(log.where("msg_offset BETWEEN 40 AND 49"), [path], 1)
+    # Long lists of filters are cut short in plans otherwise.
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    plan = known._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "GreaterThanOrEqual(msg_offset,40)" in plan and "LessThanOrEqual(msg_offset,49)" in plan
+    assert known.count() == 10
