@@ -16,25 +16,30 @@ from chorus.session import new_work_dir
 from chorus.sources.tables import read_table
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose ``id`` is in ``kept``."""
-    return docs.join(kept.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").select(docs.columns)
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents whose ``id`` is not in ``rejected``.
+
+    Rejected ids are few, so little has to move. A document without an id
+    can't be named by them and stays; rows that share an id go together.
+    """
+    return docs.join(rejected.select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the toxicity classifier rejects."""
     labels = read_table(spark, data_dir, "labels").where(~queries.held_out())
-    return _only(docs, toxicity.toxicity_scores(docs, labels).where(F.col("score") < queries.TOXIC_FROM))
+    return _without(docs, toxicity.toxicity_scores(docs, labels).where(F.col("score") >= queries.TOXIC_FROM))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80% of its five-word runs."""
-    return _only(docs, minhash.near_duplicates(docs).where("kept"))
+    return _without(docs, minhash.near_duplicates(docs).where("NOT kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold passages of benchmark items."""
-    return _only(docs, decontaminate.contamination(docs, read_table(spark, data_dir, "benchmark")).where("n_hit = 0"))
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return _without(docs, decontaminate.contamination(docs, benchmark).where("n_hit > 0"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
