@@ -12,17 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chorus.llm import decontaminate, minhash, packing, queries, secrets, toxicity
-from chorus.session import new_work_dir
+from chorus.session import new_work_dir, stored
 from chorus.sources.tables import read_table
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose ``id`` is not in ``rejected``.
 
-    Rejected ids are few, so little has to move. A document without an id
-    can't be named by them and stays; rows that share an id go together.
+    The ids are written first: Spark then knows their size, and where they
+    fit in a broadcast, no text has to move. A document without an id can't
+    be named by them and stays; rows that share an id go together.
     """
-    return docs.join(rejected.select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(docs.columns)
+    ids = stored(rejected.select(F.col("id").alias("doc_id")), "rejected")
+    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
