@@ -10,8 +10,10 @@ Bins are banded; documents that agree in a whole band share a bucket.
 Inside a bucket every document is compared with one hub only, so the number
 of candidates grows with the documents and not with the squares of the
 buckets. Where a bucket still holds several groups afterwards, other
-members become its hubs, until a round finds no further link. Links are
-confirmed on the full sets.
+members become its hubs, until few comparisons find a link. The members of
+buckets that hold several groups even then are compared by an exact join:
+two sets can only be similar enough if they share one of their rarest
+shingles. Links are confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ from chorus.session import stored
 BINS, ROWS_PER_BAND = 256, 8
 # Hubs of a bucket that the first one left in several groups.
 HUBS = 8
+# Shingles are counted by this many of their top bits to tell rare from common.
+COUNT_BITS = 20
 # Row i: the order in which bin i looks for a filled bin to copy.
 _DONORS = np.array([np.random.default_rng(i).permutation(BINS) for i in range(BINS)], np.uint8)
 _EDGES = np.arange(BINS, dtype=np.uint64) << np.uint64(56)
@@ -37,6 +41,17 @@ _WEIGHTS = words.mix(np.arange(1, ROWS_PER_BAND + 1, dtype=np.uint64)) | np.uint
 _BANDS = words.mix(np.arange(1001, 1001 + BINS // ROWS_PER_BAND, dtype=np.uint64))
 
 
+def _size_classes() -> np.ndarray:
+    """The smallest set size of each class; sizes in one differ by 4% at most."""
+    least = [0, 1]
+    while least[-1] < 1 << 40:
+        least.append(max(least[-1] + 1, least[-1] * 104 // 100))
+    return np.array(least)
+
+
+_CLASSES = _size_classes()
+
+
 def band_keys(shingles: np.ndarray) -> np.ndarray:
     """One bucket key per band of a non-empty sorted shingle set."""
     at = np.searchsorted(shingles, _EDGES)
@@ -102,6 +117,81 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * shared >= percent * (total - shared)).select("a", "b")
 
 
+def _shared_at_least(a, b, percent: int):
+    """How many shingles similar sets of sizes ``a`` and ``b`` share, rounded up."""
+    return (percent * (a + b) + 99 + percent) // (100 + percent)
+
+
+def rare_keys(shingles: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(key, place, side)``: similar sets have a key in common, that of their rarest shared shingle.
+
+    Shingles are ordered by ``counts`` of their top bits. If two sets share
+    ``s`` of their shingles, the first shared one is among all but the last
+    ``s - 1`` of each. How many they must share depends on both sizes, so
+    there are keys for each class of sizes that the other set can have.
+    ``side`` is -1 where that class is above the set's own, 1 where it is
+    below, and else 0; only opposite sides can match.
+    """
+    often = counts[shingles >> np.uint64(64 - COUNT_BITS)]
+    order = np.lexsort((shingles, often))
+    n = len(shingles)
+    low, high = -(-percent * n // 100), 100 * n // percent
+    own, first, last = np.searchsorted(_CLASSES, [n, low, high], "right") - 1
+    other = np.arange(first, last + 1)
+    wanted = n - _shared_at_least(n, np.maximum(_CLASSES[other], low), percent) + 1
+    place = np.arange(wanted.sum()) - np.repeat(np.cumsum(wanted) - wanted, wanted)
+    pair = np.repeat(np.minimum(own, other) * len(_CLASSES) + np.maximum(own, other), wanted)
+    # What occurs once is in no other set.
+    again = often[order[place]] > 1
+    place, pair, side = place[again], pair[again], np.repeat(np.sign(own - other), wanted)[again]
+    return words.mix(shingles[order[place]] + words.mix(pair.astype(np.uint64))), place, side
+
+
+def _similar_candidates(sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs ``(a, b)`` of different groups that can be similar enough.
+
+    ``sets`` has the columns ``id``, ``group`` and ``shingles``.
+    """
+    top = F.shiftrightunsigned("shingle", 64 - COUNT_BITS).alias("top")
+    found = sets.select(F.explode("shingles").alias("shingle")).groupBy(top).agg(F.count(F.lit(1)).alias("n")).toArrow()
+    counts = np.zeros(1 << COUNT_BITS, np.int64)
+    counts[found["top"].to_numpy()] = found["n"].to_numpy()
+    shared = sets.sparkSession.sparkContext.broadcast(counts)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                rows = [row.values.to_numpy().view(np.uint64) for row in part.column(2)]
+                made = [rare_keys(row, shared.value, percent) for row in rows]
+                sizes = [len(key) for key, _, _ in made]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate([key for key, _, _ in made]).view(np.int64)),
+                     *(pa.array(np.repeat(part.column(c).to_numpy(), sizes)) for c in (0, 1)),
+                     pa.array(np.repeat([len(row) for row in rows], sizes)),
+                     *(pa.array(np.concatenate([m[c] for m in made])) for c in (1, 2))],
+                    ["key", "id", "group", "n", "place", "side"])
+
+    keys = sets.select("id", "group", "shingles").mapInArrow(
+        run, "key bigint, id bigint, group bigint, n bigint, place bigint, side bigint")
+    # Members of one group meet as a list, so they aren't paired with each other.
+    lists = keys.groupBy("key", "side", "group").agg(F.collect_list(F.struct("id", "n", "place")).alias("members"))
+    small = lists.where("side <= 0").select("key", "side", F.col("group").alias("low"), F.col("members").alias("x"))
+    large = lists.where("side >= 0").select("key", F.col("group").alias("high"), F.col("members").alias("y"))
+    met = small.join(large, "key").where("low < high OR (side < 0 AND low > high)")
+    pairs = met.select(F.explode("x").alias("x"), "y").select("x", F.explode("y").alias("y"))
+    # At most what follows the first shared shingle in both sets is shared too.
+    left = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
+    return pairs.where((100 + percent) * left >= percent * (F.col("x.n") + F.col("y.n"))).select(
+        F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
+def _grouped(ids: DataFrame, links: DataFrame) -> DataFrame:
+    """``(id, group)``: the component of each id, named by its smallest one."""
+    return ids.join(connected_components(links).withColumnRenamed("vertex", "id"), "id", "left") \
+        .select("id", F.coalesce("component", "id").alias("group"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``(id, n_shingles, component_id, kept)`` for every document.
@@ -149,19 +239,30 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = stored(pairs, "candidates")
         found = stored(_confirmed(pairs, sets, percent), "links")
-        if found.isEmpty():
-            break
         links = found if links is None else links.unionByName(found)
         tried = pairs if tried is None else tried.unionByName(pairs)
+        # Hubs serve to merge large groups; where few comparisons link
+        # anything, the exact join below finds the rest with less work.
+        if 10 * found.count() <= pairs.count():
+            break
         groups = stored(_merged(groups, found), "groups")
         turn += 1
 
-    out = members.select("id", "n_shingles", "first")
-    if links is not None:
-        out = out.join(connected_components(links).withColumnRenamed("vertex", "first"), "first", "left") \
-            .withColumn("first", F.coalesce("component", "first"))
-    return out.select("id", "n_shingles", F.col("first").alias("component_id"),
-                      (F.col("id") == F.col("first")).alias("kept"))
+    groups = stored(_grouped(wanted, links), "groups")
+    # The first hub has met all others, so two members are always compared.
+    several = crowded.join(groups, "id").groupBy("bucket").agg(
+        F.min("group").alias("low"), F.max("group").alias("high"), F.count(F.lit(1)).alias("size")) \
+        .where("low < high AND size > 2").select("bucket")
+    rest = stored(crowded.join(several, "bucket").select("id").distinct().join(groups, "id"), "ungrouped")
+    if not rest.isEmpty():
+        pairs = _similar_candidates(sets.join(rest, "id"), percent).join(tried, ["a", "b"], "left_anti")
+        found = stored(_confirmed(stored(pairs, "candidates"), sets, percent), "links")
+        if not found.isEmpty():
+            groups = _grouped(wanted, links.unionByName(found))
+
+    return members.join(groups.withColumnRenamed("id", "first"), "first", "left").select(
+        "id", "n_shingles", F.coalesce("group", "first").alias("component_id"),
+        (F.col("id") == F.coalesce("group", "first")).alias("kept"))
 
 
 def _merged(groups: DataFrame, found: DataFrame) -> DataFrame:

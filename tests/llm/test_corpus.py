@@ -44,6 +44,14 @@ def test_near_duplicates_equal_brute_force(spark, texts):
         i: (len(s), label[i], label[i] == i) for i, s in enumerate(sets)}
 
 
+def test_near_duplicates_among_texts_with_shared_boilerplate(spark):
+    # Made-up texts: two of a pair share 90 of 100 words, all others 87.
+    texts = [" ".join([*(f"all{k}" for k in range(87)), *(f"pair{i // 2}x{k}" for k in range(3)),
+                       *(f"own{i}x{k}" for k in range(10))]) for i in range(2000)]
+    got = minhash.near_duplicates(_docs(spark, texts), shingle_words=1).collect()
+    assert {r.id: r.component_id for r in got} == {i: i - i % 2 for i in range(2000)}
+
+
 def test_repeated_passages_equal_brute_force(spark, texts):
     seen, expected = set(), {}
     for i, text in enumerate(texts):
