@@ -10,7 +10,9 @@ gives at each word the length of the longest match that ends there, and what
 is matched for a whole window is removed.
 
 Text that equals an earlier snippet word for word needs no automaton, so the
-copies in a large group cost one lookup each and no memory.
+copies in a large group cost one lookup each and no memory. A common phrase
+can be the anchor of many different texts. Those are cut into their windows,
+each with a shard of its own, so no automaton holds more than ``MOST_TEXTS``.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from chorus.session import stored
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 10
+# Different texts around one anchor that an automaton takes, about 10 kB each.
+MOST_TEXTS = 4096
 
 
 class SuffixAutomaton:
@@ -112,40 +116,72 @@ def _joined(parts: list[np.ndarray], kind: type) -> np.ndarray:
 
 
 def _repeated(docs: DataFrame, window: int) -> DataFrame:
-    """``(id, place)`` of the anchors that occur more than once."""
+    """``(id, place, common)`` of the anchors that occur more than once.
+
+    ``common`` is NULL but in one more row for each anchor that stands in more
+    than ``MOST_TEXTS`` different texts: it names the anchor and nothing else.
+    """
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
-                part, found = batch.slice(at, 512), [[], [], []]
+                part, found = batch.slice(at, 512), [[], [], [], []]
                 ids = part.column(0).to_numpy()
                 for row, _, _, hashes in _texts(part, 1):
-                    anchor, place, _, _ = anchors(hashes, window)
-                    for held, values in zip(found, (anchor.view(np.int64), np.full(len(place), ids[row]), place)):
+                    anchor, place, first, last = anchors(hashes, window)
+                    # The outer windows cover all of the text around an anchor.
+                    whole = words.grams(hashes, window)
+                    around = (words.mix(whole[first]) + whole[last]).view(np.int64) >> 32
+                    for held, values in zip(found, (anchor.view(np.int64), np.full(len(place), ids[row]), place, around)):
                         held.append(values)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(_joined(f, np.int64)) for f in found], ["anchor", "id", "place"])
+                    [pa.array(_joined(f, np.int64), t) for f, t in zip(found, (*[pa.int64()] * 3, pa.int32()))],
+                    ["anchor", "id", "place", "around"])
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # In sorted order a repeated anchor has an equal neighbour. The last
         # row of a batch waits for the next one.
-        before, waiting = None, None
+        before, waiting, texts = None, None, 0
         for batch in batches:
             rows = pa.Table.from_batches([waiting, batch] if waiting else [batch]).combine_chunks().to_batches()[0]
-            anchor = rows.column(0).to_numpy()
+            anchor, around = rows.column(0).to_numpy(), rows.column(3).to_numpy()
             same = anchor[1:] == anchor[:-1]
             again = np.concatenate([[before == anchor[0]], same]) | np.concatenate([same, [False]])
-            yield rows.filter(pa.array(again[:-1].tolist() + [False])).select(["id", "place"])
+            # The number of different texts around the anchor up to each row;
+            # ``texts`` is that of the first row, which the last batch counted.
+            changes = np.concatenate([[0], np.cumsum(around[1:] != around[:-1])])
+            begin = np.maximum.accumulate(np.where(np.concatenate([[False], ~same]), np.arange(len(anchor)), 0))
+            count = changes - changes[begin] + np.where(begin == 0, max(texts, 1), 1)
+            fresh = np.concatenate([[not waiting], ~same | (around[1:] != around[:-1])])
+            yield _places(rows.filter(pa.array(again[:-1].tolist() + [False])), anchor[fresh & (count == MOST_TEXTS + 1)])
             before = anchor[-2] if len(anchor) > 1 else before
-            waiting = rows.slice(len(anchor) - 1)
+            waiting, texts = rows.slice(len(anchor) - 1), count[-1]
         if waiting:
-            yield waiting.slice(0, int(before == waiting.column(0)[0].as_py())).select(["id", "place"])
+            yield _places(waiting.slice(0, int(before == waiting.column(0)[0].as_py())), np.zeros(0, np.int64))
+
+    found = docs.mapInArrow(find, "anchor bigint, id bigint, place bigint, around int")
+    return found.repartition("anchor").sortWithinPartitions("anchor", "around") \
+        .mapInArrow(keep, "id bigint, place bigint, common bigint")
+
 
-    found = docs.mapInArrow(find, "anchor bigint, id bigint, place bigint")
-    return found.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(keep, "id bigint, place bigint")
+def _places(rows: pa.RecordBatch, common: np.ndarray) -> pa.RecordBatch:
+    """Anchors' rows, followed by one for each common anchor."""
+    none = pa.nulls(len(common), pa.int64())
+    return pa.RecordBatch.from_arrays(
+        [pa.concat_arrays([rows.column(1), none]), pa.concat_arrays([rows.column(2), none]),
+         pa.concat_arrays([pa.nulls(rows.num_rows, pa.int64()), pa.array(common, pa.int64())])], ["id", "place", "common"])
 
 
 def _snippets(docs: DataFrame, window: int) -> DataFrame:
-    """``(anchor, id, start, snippet)`` around the anchors in ``places``."""
+    """``(shard, id, start, snippet)``: the text around repeated anchors.
+
+    It goes to the shard of its anchor, and around a common anchor each
+    window to one of its own: equal windows meet in both cases.
+    """
+    found = stored(_repeated(docs, window), "anchors")
+    places = found.where("common IS NULL").groupBy("id").agg(F.collect_list("place").alias("places"))
+    named = found.where("common IS NOT NULL").select("common").toArrow()["common"].to_numpy().view(np.uint64)
+    common = docs.sparkSession.sparkContext.broadcast(named)
+
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 128):
@@ -154,20 +190,25 @@ def _snippets(docs: DataFrame, window: int) -> DataFrame:
                 for row, block, i, hashes in _texts(part, 1):
                     anchor, place, first, last = anchors(hashes, window)
                     wanted = np.isin(place, places[row])
+                    shard, first, last = anchor[wanted], first[wanted], last[wanted]
+                    if (split := np.isin(shard, common.value)).any():
+                        alone = np.concatenate([np.arange(a, b + 1) for a, b in zip(first[split], last[split])])
+                        shard = np.concatenate([shard[~split], words.grams(hashes, window)[alone]])
+                        first, last = np.concatenate([first[~split], alone]), np.concatenate([last[~split], alone])
                     base, raw = block.first[i], block.data
-                    begin, end = block.start[base + first[wanted]], block.end[base + last[wanted] + window - 1]
+                    begin, end = block.start[base + first], block.end[base + last + window - 1]
                     rows += [(a, ids[row], s, b" ".join(raw[b:e].tobytes().split())) for a, s, b, e in zip(
-                        anchor[wanted].view(np.int64).tolist(), first[wanted].tolist(), begin.tolist(), end.tolist())]
+                        shard.view(np.int64).tolist(), first.tolist(), begin.tolist(), end.tolist())]
                 if rows:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(c, t) for c, t in zip(zip(*rows), (*[pa.int64()] * 3, pa.binary()))],
-                        ["anchor", "id", "start", "snippet"])
+                        ["shard", "id", "start", "snippet"])
 
-    return docs.mapInArrow(cut, "anchor bigint, id bigint, start bigint, snippet binary")
+    return docs.join(places, "id").mapInArrow(cut, "shard bigint, id bigint, start bigint, snippet binary")
 
 
 class _Shard:
-    """What stood around one anchor so far, in the order of the corpus."""
+    """The texts of one shard so far, in the order of the corpus."""
 
     def __init__(self) -> None:
         self.seen: set[bytes] = set()
@@ -197,21 +238,19 @@ class _Shard:
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """``(id, start, end)``: words of ``(id, text)`` rows to remove."""
-    places = stored(_repeated(docs, window), "anchors").groupBy("id").agg(F.collect_list("place").alias("places"))
-
     def match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        anchor, shard = None, _Shard()
+        last, shard = None, _Shard()
         for batch in batches:
             rows = []
             for key, doc, start, snippet in zip(*(c.to_pylist() for c in batch.columns)):
-                if key != anchor:
-                    anchor, shard = key, _Shard()
+                if key != last:
+                    last, shard = key, _Shard()
                 rows += [(doc, start + a, start + b) for a, b in shard.earlier(snippet, window)]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], ["id", "start", "end"])
 
-    return _snippets(docs.join(places, "id"), window).repartition("anchor") \
-        .sortWithinPartitions("anchor", "id", "start").mapInArrow(match, "id bigint, start bigint, end bigint")
+    return _snippets(docs, window).repartition("shard") \
+        .sortWithinPartitions("shard", "id", "start").mapInArrow(match, "id bigint, start bigint, end bigint")
 
 
 def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -66,6 +66,17 @@ def test_repeated_passages_equal_brute_force(spark, texts):
     assert {r.id: (r.n_words, r.n_removed, r.text) for r in got} == expected
 
 
+def test_texts_around_a_common_phrase_are_spread(spark):
+    # Made-up texts: one phrase in other surroundings each time, some of them twice.
+    phrase = " ".join(f"p{k}" for k in range(15))
+    texts = [" ".join([*(f"a{i}x{k}" for k in range(12)), phrase, *(f"b{i}x{k}" for k in range(12))]) for i in range(6000)]
+    docs = _docs(spark, [*texts, *texts[:50], f"new {texts[7]} new"])
+    shards = passages._snippets(docs.selectExpr("doc_id AS id", "text"), 20).groupBy("shard")
+    assert shards.agg({"snippet": "approx_count_distinct"}).toDF("shard", "n").where("n > 4500").count() == 0
+    got = {r.id: r.n_removed for r in passages.remove_repeated(docs).collect()}
+    assert got == dict.fromkeys(range(6000), 0) | dict.fromkeys(range(6000, 6051), 39)
+
+
 def test_contamination_finds_windows_and_short_items(spark):
     item = " ".join(f"q{i}" for i in range(12))
     docs = _docs(spark, [f"So: {item.upper()}!", " ".join(item.split()[:9]), "x One-two, y", None, "", "one"])
