@@ -1,6 +1,7 @@
 """Secrets in documents: pattern candidates, sifted by a random forest.
 
-Long runs of letters and digits are candidates. Most are harmless: card or
+Long runs of letters and digits are candidates; those without a digit only in
+an issuer's form or where a name like ``token`` is given them. Most are harmless: card or
 order numbers, checksums, ids in paths. A random forest learns from labelled
 findings which of them to drop, by length, changes between kinds of
 characters, how much of the string dictionary words cover, where the
@@ -21,11 +22,13 @@ from pyspark.sql import functions as F
 
 from chorus.session import stored
 
-# A run of token characters with a digit in it.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,64}[0-9])[A-Za-z0-9+/_-]{16,512}={0,2}"
+# A whole run of token characters, also one that follows an equals sign.
+RUN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}"
 SECRET_NAMES = r"(?i)token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|auth|bearer"
 # Forms that issuers publish for their keys.
 ISSUED_FORMS = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{24,}|AIza[A-Za-z0-9_-]{35})$"
+# A secret's name with a value after it.
+NAMED_VALUE = rf"(?:{SECRET_NAMES})[^=:]*[=:]"
 SAMPLE_PATHS = r"(?i)test|example|sample|mock|fixture|doc"
 DICTIONARY_WORDS = 400
 # Labelled findings of each kind that the forest learns from at most.
@@ -45,7 +48,7 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     path = F.col(path_col).cast("string") if path_col else F.lit("")
     suspects = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"),
-                           F.coalesce(path, F.lit("")).alias("path")).where(F.col("text").rlike(CANDIDATE))
+                           F.coalesce(path, F.lit("")).alias("path")).where(F.col("text").rlike(RUN))
     words = suspects.select("id", "path", F.split("text", r"\s+").alias("words"))
     # Only words that can hold a candidate are looked at with their neighbours.
     at = F.filter(F.transform("words", lambda w, i: F.when(F.length(w) >= 16, i)), lambda i: i.isNotNull())
@@ -53,8 +56,10 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         "id", "path", "word", F.get("words", F.col("word")).alias("around"),
         F.concat_ws(" ", F.get("words", F.col("word") - 2), F.get("words", F.col("word") - 1)).alias("before"),
         F.coalesce(F.get("words", F.col("word") + 1), F.lit("")).alias("after"))
-    return near.select("id", "word", F.explode(F.regexp_extract_all("around", F.lit(CANDIDATE), F.lit(0)))
+    runs = near.select("id", "word", F.explode(F.regexp_extract_all("around", F.lit(RUN), F.lit(0)))
                        .alias("candidate"), "before", "after", "around", "path")
+    lead = F.concat_ws(" ", "before", F.call_function("substring_index", F.col("around"), F.col("candidate"), F.lit(1)))
+    return runs.where(F.col("candidate").rlike("[0-9]") | F.col("candidate").rlike(ISSUED_FORMS) | lead.rlike(NAMED_VALUE))
 
 
 def dictionary(docs: DataFrame, text_col: str = "text", size: int = DICTIONARY_WORDS) -> list[str]:
@@ -81,7 +86,7 @@ def features(found: DataFrame, words: list[str]) -> DataFrame:
         "hex": c.rlike("^[0-9a-f]+$").cast("double"), "covered": 1 - uncovered / length,
         "path_depth": F.regexp_count("path", F.lit("/")).cast("double"),
         "sample_path": F.col("path").rlike(SAMPLE_PATHS).cast("double"),
-        "named": F.concat_ws(" ", "before", F.regexp_replace("around", CANDIDATE, "")).rlike(SECRET_NAMES).cast("double"),
+        "named": F.concat_ws(" ", "before", F.replace("around", "candidate", F.lit(""))).rlike(SECRET_NAMES).cast("double"),
         "assigned": F.concat_ws(" ", "before", "around").rlike("[=:]").cast("double"),
         "quoted": F.col("around").rlike("[\"'`]").cast("double"),
         "near_length": F.length("before").cast("double"), "next_length": F.length("after").cast("double"),

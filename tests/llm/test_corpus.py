@@ -168,6 +168,22 @@ def test_secrets_are_told_from_numbers_and_redacted(spark):
     assert clean[0] == 'the token = "[SECRET]" here' and clean[30] == f"card {10 ** 15} paid" and clean[60] is None
 
 
+def test_whole_secrets_are_found_with_and_without_digits(spark):
+    # Made-up credentials.
+    rng = random.Random(4)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    long = "".join(rng.choices(letters + "0123456789", k=1600))
+    late = "".join(rng.choices(letters, k=100)) + "7"
+    issued, plain = "AKIA" + "".join(rng.choices(letters, k=16)), "".join(rng.choices(letters, k=24))
+    docs = _docs(spark, [f'key "{long}" end', f"see {late} end", f"see {issued} end", f"AWS_ACCESS_KEY_ID={issued}",
+                         f'password = "{plain}"', f"see {plain} end"])
+    found = secrets.candidates(docs)
+    assert {(r.id, r.candidate) for r in found.collect()} == {
+        (0, long), (1, late), (2, issued), (3, issued), (4, plain)}
+    clean = secrets.redact(docs, found.selectExpr("id", "candidate", "true AS is_secret"))
+    assert {r.doc_id: r.text for r in clean.collect()}[0] == 'key "[SECRET]" end'
+
+
 def test_the_longest_rule_decides(spark):
     rules = spark.createDataFrame([("org", "/", "allow"), ("a.org", "/x", "block")], "host string, path string, verdict string")
     urls = {"http://B.a.ORG/xy?q": ("b.a.org", "/xy", "a.org/x", "block"), "http://a.org/y#/x": ("a.org", "/y", "org/", "allow"),
