@@ -8,7 +8,21 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chorus.llm import caps, decontaminate, minhash, packing, passages, quality, secrets, toxicity, urlfilter, warc
+from chorus.llm import (
+    caps,
+    decontaminate,
+    minhash,
+    online_packing,
+    packing,
+    passages,
+    quality,
+    search,
+    secrets,
+    toxicity,
+    urlfilter,
+    warc,
+    whitening,
+)
 from chorus.sources.tables import read_table
 
 # The crawl's rules: host, start of the path, verdict.
@@ -96,3 +110,28 @@ def remove_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages that stand earlier."""
     return passages.remove_repeated(read_table(spark, data_dir, "documents")).select(
         F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def search_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that are most like each benchmark item."""
+    return search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")) \
+        .withColumnRenamed("id", "doc_id")
+
+
+def pack_short_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document in training sequences of up to 1024 tokens."""
+    return online_packing.pack_stream(read_table(spark, data_dir, "documents"), tokenizer_file()).select(
+        F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+        "sequence_id", "offset")
+
+
+def whiten_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first eight whitened components of every vector, a row for each.
+
+    ``deviation`` is NULL where it exceeds a long.
+    """
+    made = whitening.whiten(read_table(spark, data_dir, "embeddings"))
+    return made.select("*", F.posexplode("whitened").alias("place", "value")).select(
+        F.col("id").alias("vec_id"), (F.col("place") + 1).alias("component"), "n",
+        F.col("deviation").try_cast("bigint").alias("deviation"), F.col("value").alias("whitened"),
+        F.get("explained", "place").alias("explained"), "identity_error")

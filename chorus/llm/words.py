@@ -3,7 +3,8 @@
 Texts are joined into blocks of bounded size and handled as byte arrays, so
 the work per word is a few array steps and no Python object. A word is a run
 of bytes that are not space, tab, line feed, vertical tab, form feed or
-carriage return.
+carriage return, or, with ``LETTERS_ONLY``, of ASCII letters and digits and
+bytes of other characters.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ WHITE_SPACE = b" \t\n\v\f\r"
 
 _ODD = 0x9E3779B97F4A7C15
 _SEPARATOR = np.isin(np.arange(256), list(WHITE_SPACE))
+LETTERS_ONLY = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
 
@@ -64,10 +66,10 @@ class Block:
     and ``end`` are byte offsets into ``data``.
     """
 
-    def __init__(self, texts: list[bytes], lower: bool):
+    def __init__(self, texts: list[bytes], lower: bool, separator: np.ndarray = _SEPARATOR):
         raw = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
         self.data = _LOWER[raw] if lower else raw
-        edge = np.diff(_SEPARATOR[raw].astype(np.int8), prepend=1)
+        edge = np.diff(separator[raw].astype(np.int8), prepend=1)
         self.start, self.end = np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)
         begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
         self.first = np.searchsorted(self.start, begins)
@@ -84,18 +86,19 @@ class Block:
         return slice(self.first[i], self.first[i + 1])
 
 
-def blocks(texts: list[str | None], lower: bool = False) -> Iterator[tuple[int, Block]]:
+def blocks(texts: list[str | None], lower: bool = False,
+           separator: np.ndarray = _SEPARATOR) -> Iterator[tuple[int, Block]]:
     """Blocks of consecutive texts, each with the index of its first one."""
     held, size, begin = [], 0, 0
     for i, text in enumerate(texts):
         raw = (text or "").encode("utf-8", "surrogatepass")
         if held and size + len(raw) > BLOCK_BYTES:
-            yield begin, Block(held, lower)
+            yield begin, Block(held, lower, separator)
             held, size, begin = [], 0, i
         held.append(raw)
         size += len(raw) + 1
     if held:
-        yield begin, Block(held, lower)
+        yield begin, Block(held, lower, separator)
 
 
 def grams(words: np.ndarray, n: int) -> np.ndarray:
