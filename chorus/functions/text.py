@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 WORD_PATTERN = r"[\p{L}\p{M}\p{Nd}]+"
 # Runs of Unicode white space (no-break space included).
 SPACE_PATTERN = r"(?U)\s+"
+SPACES_AROUND = r"(?U)^\s+|\s+$"
 SPACE_OR_COMMA_PATTERN = r"(?U)[\s,]+"
 
 

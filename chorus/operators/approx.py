@@ -24,7 +24,8 @@ QUANTILE_ACCURACY = 10000
 def approx_discussion_reach(posts: DataFrame) -> DataFrame:
     """Estimated participations and exact distinct countries per discussed post."""
     entries = participation_entries(posts)
-    row_hash = F.xxhash64(*[F.col(c) for c in PARTICIPATION_COLUMNS])
+    # Hashing skips NULLs, so which columns are NULL is hashed as well.
+    row_hash = F.xxhash64(*PARTICIPATION_COLUMNS, *[F.col(c).isNull() for c in PARTICIPATION_COLUMNS])
     return entries.groupBy("original").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(row_hash, F.lit(SKETCH_LG_K))).alias("approx_resonance"),
         F.size(F.collect_set("country")).cast("bigint").alias("approx_countries"),

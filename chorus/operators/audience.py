@@ -22,9 +22,9 @@ def discussion_audience(messages: DataFrame) -> DataFrame:
     Reactions without an account id are left out. Rows are first reduced per
     post and account, which spreads a viral post over all tasks.
     """
-    user = F.col("s")["user"]
-    reactions = normalized(messages).where(user["id"].isNotNull()).select(
-        *MESSAGE_KEY, original().alias("original"), user["id"].alias("user_id"), "user_verified", "user_followers",
+    accounts_named = normalized(messages, extra=[F.col("s.user.id").alias("user_id")]).where("user_id IS NOT NULL")
+    reactions = accounts_named.select(
+        *MESSAGE_KEY, original().alias("original"), "user_id", "user_verified", "user_followers",
     ).dropDuplicates(MESSAGE_KEY)
     accounts = reactions.groupBy("original", "user_id").agg(
         F.count(F.lit(1)).alias("reactions"),

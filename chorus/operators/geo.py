@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chorus.functions.text import location_tokens, location_tokens_comma_split
+from chorus.functions.text import SPACES_AROUND, location_tokens, location_tokens_comma_split
 from chorus.operators.lookup import maybe_broadcast
 from chorus.operators.normalize import gated_statuses
 from chorus.sources.messages import MESSAGE_KEY
@@ -116,7 +116,7 @@ def geolocate_phrases(locations: DataFrame, gazetteer: DataFrame) -> DataFrame:
     than the longest gazetteer entry, so the work per location is bounded by
     its token count times that length.
     """
-    gaz = gazetteer.select(F.trim("token").alias("phrase"), "tier", "code") \
+    gaz = gazetteer.select(F.regexp_replace("token", SPACES_AROUND, "").alias("phrase"), "tier", "code") \
         .where(F.col("phrase") != "")
     gaz = gaz.withColumn("words", F.size(F.split("phrase", " ")))
     longest = gaz.agg(F.max("words")).first()[0] or 1

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from chorus.functions.links import any_link_points_at_factchecker, points_at_factchecker
 from chorus.functions.times import parse_status_time
-from chorus.sources.messages import MESSAGE_KEY, decode
+from chorus.sources.messages import MESSAGE_KEY, computed_once, decode
 
 # Languages with keyword models; a status in any other language is dropped,
 # one without a language is kept.
@@ -178,10 +178,14 @@ def kept_kinds(mode: str) -> list[str]:
     return CORRECTED_KINDS if mode == "corrected" else STORED_KINDS
 
 
-def normalized(messages: DataFrame, mode: str = "original") -> DataFrame:
-    """Flattened rows of the kept kinds with every needed field (with copies)."""
-    flat = flatten(gated_statuses(messages), mode)
-    return flat.where(F.col("kind").isin(kept_kinds(mode)) & ~F.col("missing"))
+def normalized(messages: DataFrame, mode: str = "original", kinds: list[str] | None = None,
+               extra: list[Column] | None = None) -> DataFrame:
+    """Flattened rows of the kept kinds with every needed field (with copies).
+
+    ``extra`` names more columns to keep, made from the parsed status ``s``.
+    """
+    flat = computed_once(flatten(gated_statuses(messages), mode), "kind", "missing", *BRANCH_COLUMNS, *(extra or []))
+    return flat.where(F.col("kind").isin(kinds or kept_kinds(mode)) & ~F.col("missing"))
 
 
 def normalize_statuses(messages: DataFrame, mode: str = "original") -> DataFrame:
@@ -193,9 +197,7 @@ def normalize_statuses(messages: DataFrame, mode: str = "original") -> DataFrame
 
 def branch_posts(messages: DataFrame, kind: str, mode: str = "original") -> DataFrame:
     """The flattened rows of one kind, in the stored row shape."""
-    flat = flatten(gated_statuses(messages), mode)
-    return flat.where((F.col("kind") == kind) & ~F.col("missing")) \
-        .select(*BRANCH_COLUMNS).dropDuplicates(MESSAGE_KEY)
+    return normalized(messages, mode, [kind]).select(*BRANCH_COLUMNS).dropDuplicates(MESSAGE_KEY)
 
 
 def filter_languages(messages: DataFrame) -> DataFrame:
@@ -334,7 +336,7 @@ def classified_messages(messages: DataFrame, mode: str = "original") -> DataFram
         .withColumn("status_lang", F.col("lang"))
     flat = flatten(decoded, mode)
     flat = flat.withColumn("kind", F.when(F.col("gated"), F.col("kind")))
-    return flat.withColumn("reject_reason", reject_reason(mode))
+    return computed_once(flat, "msg_value", "kind", *BRANCH_COLUMNS, reject_reason(mode).alias("reject_reason"))
 
 
 def rejected_statuses(messages: DataFrame, mode: str = "original") -> DataFrame:

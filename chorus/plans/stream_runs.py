@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chorus.operators.reactions import POST_COLUMNS
 from chorus.plans.ingest import Lookups
-from chorus.schemas import POSTS_DDL
+from chorus.schemas import POSTS_DDL, STATUS_MESSAGES_DDL
 from chorus.session import new_work_dir
 from chorus.sources.store import read_batches, write_batches
 from chorus.sources.tables import read_table
@@ -46,8 +46,7 @@ def archive_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     q = jobs.archive_stream(file_messages(spark, f"{work}/source"), f"{work}/raw", f"{work}/checkpoint")
     q.awaitTermination()
     q.stop()
-    return spark.read.parquet(f"{work}/raw").select(
-        "topic_partition", "msg_offset", "received_at", "msg_value")
+    return spark.read.schema(STATUS_MESSAGES_DDL).parquet(f"{work}/raw")
 
 
 def ingest_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +90,8 @@ def append_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append day batches, then replay every batch; each is stored once."""
     work = new_work_dir(spark, "append")
     posts = read_table(spark, data_dir, "posts").select(*POST_COLUMNS)
+    # Without posts, this still makes the table.
+    write_batches(posts.limit(0), f"{work}/posts", "none")
     for day in 2 * _days(posts):
         write_batches(posts.where(jobs.created_day() == day), f"{work}/posts", day)
     return read_batches(spark, f"{work}/posts", POSTS_DDL).select(*POST_COLUMNS)

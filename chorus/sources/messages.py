@@ -29,12 +29,33 @@ def parse_status(value: Column) -> Column:
     })
 
 
+def computed_once(df: DataFrame, *columns: Column | str) -> DataFrame:
+    """``df.select(*columns)`` that later filters stop at.
+
+    The planner moves a filter below a plain projection and copies what its
+    columns are made of into every condition, parsers included. Filters don't
+    pass an explode, here of one row each.
+    """
+    return df.select(F.explode(F.array(F.struct(*columns))).alias("_row")).select("_row.*")
+
+
+def is_one_object(value: Column) -> Column:
+    """The text is one JSON object, with nothing but white space around it.
+
+    Spark's parsers stop after the first value, so the text is tried as a
+    member of an object that ends with a member named by the text's own hash:
+    whatever follows the first value breaks that object or adds a member.
+    """
+    last = F.xxhash64(value).cast("string")
+    members = F.json_object_keys(F.concat(F.lit('{"value":'), value, F.lit(',"'), last, F.lit('":0}')))
+    return F.coalesce(value.rlike(r'^\s*\{\s*["}]') & (members == F.array(F.lit("value"), last)), F.lit(False))
+
+
 def decode(messages: DataFrame) -> DataFrame:
     """Add the parsed status ``s`` and the flags every later step reads.
 
     * ``valid_json``: the value is one JSON object. A value that parses but
-      does not fit the schema's types is still valid; only then are the
-      top-level keys parsed a second time to tell the two apart.
+      does not fit the schema's types is still valid.
     * ``is_status``: valid, with a non-NULL ``id`` and a ``lang`` key
       (whose value may be null).
     * ``lang``: the language string, NULL when absent or null.
@@ -42,18 +63,10 @@ def decode(messages: DataFrame) -> DataFrame:
     """
     s = F.col("s")
     value = F.col("msg_value")
-    # The parser stops after the first value, and a blank text gives NULL.
-    # Nested braces can't be counted by a pattern; strict parsing of the text
-    # as the only element of an array leaves no room for a second value.
-    alone = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>")
-    valid = value.rlike(r"^\s*\{") & s.isNotNull() & F.coalesce(F.size(alone) == 1, F.lit(False)) & F.when(
-        s["_corrupt_record"].isNull(), F.lit(True)
-    ).otherwise(F.json_object_keys(value).isNotNull())
-    is_status = valid & s["id"].isNotNull() & s["lang"].isNotNull()
     return (
-        messages.withColumn("s", parse_status(value))
-        .withColumn("valid_json", valid)
-        .withColumn("is_status", is_status)
+        computed_once(messages, *messages.columns, parse_status(value).alias("s"), is_one_object(value).alias("valid_json"))
+        .withColumn("valid_json", F.col("valid_json") & s.isNotNull())
+        .withColumn("is_status", F.col("valid_json") & s["id"].isNotNull() & s["lang"].isNotNull())
         .withColumn("status_id", F.when(F.col("is_status"), s["id"]))
         .withColumn("lang", F.when(F.col("is_status"),
                                    F.try_variant_get(s["lang"], "$", "string")))

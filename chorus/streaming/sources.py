@@ -16,18 +16,19 @@ from chorus.schemas import POSTS_DDL, STATUS_MESSAGES_DDL
 
 def kafka_messages(spark: SparkSession, bootstrap_servers: str, topic: str,
                    starting_offsets: str = "latest",
-                   max_offsets_per_trigger: int = 500_000) -> DataFrame:
+                   max_offsets_per_trigger: int = 500_000, fail_on_data_loss: bool = True) -> DataFrame:
     """Subscribe to a topic; needs the Spark Kafka connector on the classpath.
 
     A micro-batch takes at most ``max_offsets_per_trigger`` messages, also
-    when the job catches up after a pause.
+    when the job catches up after a pause. Messages that expired before they
+    were read stop the job, unless ``fail_on_data_loss`` is False.
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", topic)
               .option("startingOffsets", starting_offsets)
               .option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-              .option("failOnDataLoss", "false"))
+              .option("failOnDataLoss", str(fail_on_data_loss).lower()))
     return reader.load().select(
         F.col("partition").alias("topic_partition"),
         F.col("offset").alias("msg_offset"),

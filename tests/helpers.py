@@ -60,6 +60,16 @@ def normalise(rows, digits: int = 6) -> list[tuple]:
     return sorted(out, key=lambda r: tuple((x is None, repr(x)) for x in r))
 
 
+def close(a, b, digits: int) -> bool:
+    """Equal values, where doubles may differ by one in the last digit kept:
+    sums in another order can fall on either side of a rounding border."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y, digits) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= 1.5 * 10 ** -digits
+    return a == b
+
+
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 
@@ -69,7 +79,8 @@ def assert_same_bag(df, sql: str, folder: str, digits: int = 6) -> int:
     d_cols, d_rows = duckdb_rows(sql, folder)
     assert s_cols == d_cols, (s_cols, d_cols)
     left, right = normalise(s_rows, digits), normalise(d_rows, digits)
-    if left != right:
+    # Rows whose doubles straddle a border still sort next to each other.
+    if left != right and not (len(left) == len(right) and all(close(a, b, digits) for a, b in zip(left, right))):
         only_l = [r for r in left if r not in right][:5]
         only_r = [r for r in right if r not in left][:5]
         raise AssertionError(

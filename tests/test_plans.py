@@ -2,8 +2,8 @@
 
 import re
 
-from chorus.operators import metrics
-from chorus.plans import enrich_jobs
+from chorus.operators import metrics, normalize
+from chorus.plans.ingest import Lookups, ingest
 from chorus.sources.tables import read_table
 from tests.helpers import data_dir
 
@@ -21,7 +21,16 @@ def test_metrics_scan_once_with_two_exchanges(spark):
 
 
 def test_ingest_runs_without_python_and_broadcasts_lookups(spark):
-    plan = _plan(enrich_jobs.ingest_statuses(spark, data_dir("sf0.01")))
-    for python_step in ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "MapInPandas"):
-        assert python_step not in plan
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    folder = data_dir("sf0.01")
+    stored, rejects = ingest(read_table(spark, folder, "status_messages"), Lookups.from_folder(spark, folder),
+                             materialize=False)
+    for plan in map(_plan, (stored, rejects)):
+        for python_step in ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "MapInPandas", "MapInArrow"):
+            assert python_step not in plan
+    assert "BroadcastHashJoin" in _plan(stored)
+
+
+def test_filters_dont_copy_the_parser(spark):
+    messages = read_table(spark, data_dir("sf0.01"), "status_messages")
+    for df in (normalize.rejected_statuses(messages), normalize.normalize_statuses(messages)):
+        assert _plan(df).count("from_json(") == 1
