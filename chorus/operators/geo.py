@@ -28,10 +28,10 @@ from chorus.sources.messages import MESSAGE_KEY
 MIN_RESOLVER_LENGTH = 4
 
 
-def status_locations(messages: DataFrame) -> DataFrame:
+def status_locations(messages: DataFrame, *extra: str) -> DataFrame:
     """Each gated message once, with its outer user's location (may be NULL)."""
     return gated_statuses(messages).select(
-        *MESSAGE_KEY, F.col("s")["user"]["location"].alias("location"),
+        *MESSAGE_KEY, *extra, F.col("s")["user"]["location"].alias("location"),
     ).dropDuplicates(MESSAGE_KEY)
 
 
@@ -60,6 +60,16 @@ def gazetteer_matches(locations: DataFrame, gazetteer: DataFrame) -> DataFrame:
     return locations.join(per_location, "location", "left")
 
 
+def asks_resolver() -> Column:
+    """No token of the location is known, and it is long enough for an address."""
+    return F.col("country_code").isNull() & F.col("city_code").isNull() & (F.length("location") >= MIN_RESOLVER_LENGTH)
+
+
+def unplaced_locations(locations: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """The locations that only an address resolver can place."""
+    return gazetteer_matches(locations, gazetteer).where(asks_resolver()).select("location")
+
+
 def resolve_locations(locations: DataFrame, gazetteer: DataFrame,
                       geocodes: DataFrame) -> DataFrame:
     """Per location: ``country`` and ``matched_by`` (country, city, geocode).
@@ -68,13 +78,9 @@ def resolve_locations(locations: DataFrame, gazetteer: DataFrame,
     ``lon`` and ``geocode`` for the locations it was asked about.
     """
     m = gazetteer_matches(locations, gazetteer)
-    asks_resolver = (
-        F.col("country_code").isNull() & F.col("city_code").isNull()
-        & (F.length("location") >= MIN_RESOLVER_LENGTH)
-    )
     answers = maybe_broadcast(geocodes.select(
         "location", "lat", "lon", F.col("code").alias("geocode")))
-    m = m.withColumn("asks_resolver", asks_resolver).join(answers, "location", "left")
+    m = m.withColumn("asks_resolver", asks_resolver()).join(answers, "location", "left")
     geocode = F.when(F.col("asks_resolver"), F.col("geocode"))
     country = F.coalesce("country_code", "city_code", geocode)
     matched_by = (

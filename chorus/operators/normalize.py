@@ -326,9 +326,11 @@ def reject_reason(mode: str = "original") -> Column:
     )
 
 
-def classified_messages(messages: DataFrame, mode: str = "original") -> DataFrame:
+def classified_messages(messages: DataFrame, mode: str = "original", extra: list[str] | None = None) -> DataFrame:
     """Every message decoded and flattened, with ``reject_reason`` (copies kept).
 
+    ``extra`` names more columns of the decoded message to keep.
+
     Non-statuses and ungated statuses get a NULL kind; the reason chain
     checks the gate first, so those flattened columns are never read.
     """
@@ -336,7 +338,7 @@ def classified_messages(messages: DataFrame, mode: str = "original") -> DataFram
         .withColumn("status_lang", F.col("lang"))
     flat = flatten(decoded, mode)
     flat = flat.withColumn("kind", F.when(F.col("gated"), F.col("kind")))
-    return computed_once(flat, "msg_value", "kind", *BRANCH_COLUMNS, reject_reason(mode).alias("reject_reason"))
+    return computed_once(flat, "msg_value", "kind", *BRANCH_COLUMNS, *(extra or []), reject_reason(mode).alias("reject_reason"))
 
 
 def rejected_statuses(messages: DataFrame, mode: str = "original") -> DataFrame:

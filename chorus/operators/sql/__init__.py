@@ -17,6 +17,8 @@ def load(name: str) -> str:
         return path.read_text()
     from chorus.operators.sql import enrichment, metrics, statuses
 
+    if name == "monitor_discussions":
+        return enrichment.monitor_discussions()
     return {**statuses.QUERIES, **enrichment.QUERIES, **metrics.QUERIES}[name]
 
 

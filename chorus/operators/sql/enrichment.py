@@ -158,7 +158,7 @@ FROM kept LEFT JOIN kw ON kw.topic_partition = kept.topic_partition AND kw.msg_o
 """
 
 SCORE_SENTIMENT = _KEPT + """
-SELECT kept.topic_partition, kept.msg_offset, kept.kind, kept.lang, kept.text,
+SELECT kept.topic_partition, kept.msg_offset,
        (coalesce(h.pos_hits, 0) + 1.0) / (coalesce(h.pos_hits, 0) + coalesce(h.neg_hits, 0) + 2.0)
            AS positive_score
 FROM kept LEFT JOIN hits h ON h.topic_partition = kept.topic_partition AND h.msg_offset = kept.msg_offset
@@ -222,7 +222,29 @@ LEFT JOIN placed ON placed.location = kept.location
 """
 
 # Query name -> SQL text.
+# Stored reactions without those that a delete notice names.
+PURGE_DELETED_POSTS = "WITH stored AS (" + INGEST_STATUSES + """), own AS (
+    SELECT DISTINCT topic_partition, msg_offset, CAST(json_extract_string(msg_value, '$.id') AS BIGINT) AS status_id
+    FROM status_messages WHERE json_valid(msg_value)
+), notices AS (
+    SELECT DISTINCT CAST(json_extract_string(msg_value, '$.delete.status.id') AS BIGINT) AS deleted
+    FROM status_messages WHERE json_valid(msg_value)
+)
+SELECT s.topic_partition, s.msg_offset, s.id, s.text
+FROM stored s JOIN own o ON o.topic_partition = s.topic_partition AND o.msg_offset = s.msg_offset
+WHERE NOT EXISTS (SELECT 1 FROM notices n WHERE n.deleted = s.id OR n.deleted = o.status_id)
+"""
+
+
+def monitor_discussions() -> str:
+    """The metrics over the rows that an ingest of all messages stores."""
+    from chorus.operators.sql import load
+
+    return f"WITH posts AS ({INGEST_STATUSES}) SELECT * FROM ({load('discussion_metrics')})"
+
+
 QUERIES = {
+    "purge_deleted_posts": PURGE_DELETED_POSTS,
     "load_gazetteer": LOAD_GAZETTEER,
     "gazetteer_conflicts": GAZETTEER_CONFLICTS,
     "match_country": MATCH_COUNTRY,

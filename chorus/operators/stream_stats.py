@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chorus.sources.messages import MESSAGE_KEY, decode
@@ -36,3 +36,36 @@ def arrival_lag(messages: DataFrame, late_after_seconds: int = LATE_AFTER_SECOND
         F.count_if(F.col("lag") > late_after_seconds).cast("bigint").alias("late"),
         F.max("lag").alias("max_lag_seconds"),
     )
+
+
+# Offsets of one partition that are compared in one group.
+OFFSET_BLOCK = 1 << 20
+
+
+def missing_offsets(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
+    """Runs of offsets that no message of a partition has, and the arrivals around them.
+
+    Offsets are compared with the one before inside blocks of bounded size,
+    so a busy partition is no single task. Between blocks only their first
+    and last messages are compared. What lies before a partition's smallest
+    or after its largest offset is not missing.
+    """
+    arrived = messages.groupBy("topic_partition", "msg_offset").agg(F.min("received_at").alias("received_at")) \
+        .withColumn("block", F.floor(F.col("msg_offset") / block))
+    inside = _gaps(arrived, Window.partitionBy("topic_partition", "block").orderBy("msg_offset"))
+    ends = arrived.groupBy("topic_partition", "block").agg(
+        F.min(F.struct("msg_offset", "received_at")).alias("first"), F.max(F.struct("msg_offset", "received_at")).alias("last"))
+    # The end of a block and the start of the next; pairs within a block are not compared again.
+    borders = ends.select("topic_partition", F.col("first.*"), F.lag("last").over(
+        Window.partitionBy("topic_partition").orderBy("block")).alias("before"))
+    return inside.unionByName(_runs(borders))
+
+
+def _gaps(arrived: DataFrame, window: WindowSpec) -> DataFrame:
+    return _runs(arrived.withColumn("before", F.lag(F.struct("msg_offset", "received_at")).over(window)))
+
+
+def _runs(pairs: DataFrame) -> DataFrame:
+    return pairs.where(F.col("msg_offset") > F.col("before.msg_offset") + 1).select(
+        "topic_partition", (F.col("before.msg_offset") + 1).alias("first_missing"), (F.col("msg_offset") - 1).alias("last_missing"),
+        F.col("before.received_at").alias("received_before"), F.col("received_at").alias("received_after"))

@@ -95,17 +95,22 @@ def score_sentiment_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
                                         _t(spark, data_dir, "sentiment_lexicon"))
 
 
-def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Positive share of each scored reaction of the stream (lexicon stand-in).
+def score_sentiment(spark: SparkSession, data_dir: str,
+                    model_factory: sentiment.ModelFactory | None = None) -> DataFrame:
+    """Positive share of each scored reaction of the stream.
 
     Scored reactions are the kept rows other than bare reposts; their stored
-    text is scored. Plug a classifier in with
-    :func:`chorus.operators.sentiment.model_scores`.
+    text is scored. ``model_factory`` makes the model, once per task (see
+    :func:`chorus.operators.sentiment.model_scores`); without one, words of
+    the sentiment lexicon are counted.
     """
-    rows = _kept_rows(spark, data_dir).where(F.col("kind") != "retweet")
-    scored = sentiment.lexicon_scores(rows, MESSAGE_KEY, _t(spark, data_dir, "sentiment_lexicon"))
-    return scored.select(*MESSAGE_KEY, "kind", "lang", "text",
-                         F.col("score").alias("positive_score"))
+    rows = _kept_rows(spark, data_dir).where(F.col("kind") != "retweet").select(*MESSAGE_KEY, "lang", "text")
+    if model_factory is not None:
+        scored = sentiment.model_scores(rows, "text", model_factory)
+    else:
+        scored = sentiment.lexicon_scores(rows, MESSAGE_KEY, _t(spark, data_dir, "sentiment_lexicon")) \
+            .withColumnRenamed("score", "positive_score")
+    return scored.select(*MESSAGE_KEY, "positive_score")
 
 
 def ingest_statuses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,11 +73,19 @@ def rejects(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reject_reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
-def enrich(stored: DataFrame, lookups: Lookups, model_factory=None) -> DataFrame:
-    """Stored rows (unique by message key) with score, country and keywords."""
+def enrich(stored: DataFrame, lookups: Lookups, model_factory=None, classifier_factory=None) -> DataFrame:
+    """Stored rows (unique by message key) with score, country and keywords.
+
+    Texts are scored by the lexicon, or by what one of the factories makes.
+    """
     kw = keywords.keyword_sets(stored, MESSAGE_KEY, lookups.stop_words, lookups.pos_lexicon)
     scored_kind = F.col("kind") != "retweet"
-    if model_factory is None:
+    masked = stored.withColumn("_score_text", F.when(scored_kind, F.col("text")))
+    if classifier_factory is not None:
+        with_score = sentiment.classifier_scores(masked, "_score_text", "lang", classifier_factory)
+    elif model_factory is not None:
+        with_score = sentiment.model_scores(masked, "_score_text", model_factory)
+    else:
         hits = sentiment.lexicon_hits(
             stored.where(scored_kind), MESSAGE_KEY, "text", "lang", lookups.sentiment_lexicon)
         with_score = stored.join(hits, MESSAGE_KEY, "left").withColumn(
@@ -85,9 +93,6 @@ def enrich(stored: DataFrame, lookups: Lookups, model_factory=None) -> DataFrame
             F.when(scored_kind, sentiment.smoothed_share(
                 F.coalesce("pos_hits", F.lit(0)), F.coalesce("neg_hits", F.lit(0)))),
         )
-    else:
-        masked = stored.withColumn("_score_text", F.when(scored_kind, F.col("text")))
-        with_score = sentiment.model_scores(masked, "_score_text", model_factory)
     places = geo.geolocate(geo.distinct_locations(stored), lookups.gazetteer, lookups.geocodes)
     out = with_score.join(kw, MESSAGE_KEY, "left") \
         .join(places.select("location", "country"), "location", "left")

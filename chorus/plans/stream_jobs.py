@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chorus.operators import audience, normalize, stream_stats
+from chorus.operators import audience, discussed, influence, normalize, stream_stats
 from chorus.sources import messages as msgs
 from chorus.sources.tables import read_table
 
@@ -99,3 +99,15 @@ def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_stats.duplicate_deliveries(_messages(spark, data_dir))
+
+
+def missing_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_stats.missing_offsets(_messages(spark, data_dir))
+
+
+def discussed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return discussed.discussed_posts(_messages(spark, data_dir))
+
+
+def influential_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return influence.influential_accounts(_messages(spark, data_dir))

@@ -11,13 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chorus.operators.geo import status_locations, unplaced_locations
 from chorus.operators.reactions import POST_COLUMNS
+from chorus.operators.sentiment import lexicon_classifier
 from chorus.plans.ingest import Lookups
 from chorus.schemas import POSTS_DDL, STATUS_MESSAGES_DDL
-from chorus.session import new_work_dir
+from chorus.session import new_work_dir, stored
 from chorus.sources.store import read_batches, write_batches
 from chorus.sources.tables import read_table
 from chorus.streaming import jobs
+from chorus.streaming.addresses import AddressBook, table_resolver
+from chorus.streaming.deletions import DeletionAwareStore
+from chorus.streaming.monitor import DiscussionMonitor
+from chorus.streaming.reach import ReachSummaries
 from chorus.streaming.sources import file_messages, file_posts, land_files
 
 # Rows of one replayed micro-batch; a larger table makes more batches.
@@ -46,7 +52,8 @@ def archive_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     q = jobs.archive_stream(file_messages(spark, f"{work}/source"), f"{work}/raw", f"{work}/checkpoint")
     q.awaitTermination()
     q.stop()
-    return spark.read.schema(STATUS_MESSAGES_DDL).parquet(f"{work}/raw")
+    return read_batches(spark, f"{work}/raw", STATUS_MESSAGES_DDL).select(
+        "topic_partition", "msg_offset", "received_at", "msg_value")
 
 
 def ingest_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +76,68 @@ def live_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.metrics()
 
 
+def monitor_discussions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics of the raw message stream, kept current from batch to batch.
+
+    A classifier made from the sentiment lexicon scores the texts, and the
+    table of known addresses stands in for a remote resolver.
+    """
+    work = new_work_dir(spark, "monitor")
+    _land_messages(spark, data_dir, f"{work}/source")
+    lookups = Lookups.from_folder(spark, data_dir)
+    monitor = DiscussionMonitor(spark, f"{work}/stores", lookups, lexicon_classifier(lookups.sentiment_lexicon),
+                                table_resolver(lookups.geocodes))
+    q = monitor.start(file_messages(spark, f"{work}/source"), f"{work}/checkpoint", available_now=True)
+    q.awaitTermination()
+    q.stop()
+    return monitor.metrics()
+
+
+def resolve_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The resolver's answers after a run over all messages, day by day.
+
+    An address is asked for on the first day that it appears, and never again.
+    """
+    work = new_work_dir(spark, "addresses")
+    messages = read_table(spark, data_dir, "status_messages")
+    located = stored(status_locations(messages, "received_at").select(
+        "location", F.to_date("received_at").alias("day")).where("location IS NOT NULL").distinct(), "locations")
+    unplaced = unplaced_locations(located.select("location").distinct(), read_table(spark, data_dir, "gazetteer"))
+    wanted = stored(located.join(unplaced, "location"), "unplaced")
+    book = AddressBook(spark, f"{work}/answers", table_resolver(read_table(spark, data_dir, "geocodes")))
+    # The calendar days of the log: a short list.
+    for day in sorted(r[0] for r in wanted.select("day").distinct().collect()):
+        book.ask(wanted.where(F.col("day") == day), str(day), F.lit(day))
+    return book.answers()
+
+
+def _arrivals(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The message log as batches in order of arrival."""
+    messages = read_table(spark, data_dir, "status_messages")
+    parts = _batches(messages)
+    ends = messages.select(F.unix_micros("received_at").alias("t")).agg(
+        F.percentile_approx("t", [i / parts for i in range(1, parts)])).first()[0] or []
+    at, edges = F.unix_micros("received_at"), [None, *ends, None]
+    return [messages.where((F.lit(True) if lo is None else at > lo) & (F.lit(True) if hi is None else at <= hi))
+            for lo, hi in zip(edges, edges[1:])]
+
+
+def purge_deleted_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored reactions that remain after all delete notices of the log."""
+    store = DeletionAwareStore(spark, new_work_dir(spark, "deletions"))
+    for number, batch in enumerate(_arrivals(spark, data_dir)):
+        store.apply(batch, number)
+    return store.rows().select("topic_partition", "msg_offset", "id", "text")
+
+
+def reach_between_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many accounts reacted to each post in the seven days up to each of its days."""
+    summaries = ReachSummaries(spark, f"{new_work_dir(spark, 'reach')}/days")
+    for number, batch in enumerate(_arrivals(spark, data_dir)):
+        summaries.add(batch, number)
+    return summaries.trailing(7)
+
+
 def trending_discussions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "trending")
     _land_posts(spark, data_dir, f"{work}/source")
@@ -98,10 +167,10 @@ def append_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metrics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply day batches in order, adding what each brings to the metrics."""
+    """Apply day batches in order, each updating the metrics of the posts it touches."""
     work = new_work_dir(spark, "upsert")
     posts = read_table(spark, data_dir, "posts").select(*POST_COLUMNS)
     store = jobs.MetricsStore(spark, f"{work}/store")
-    for day in _days(posts):
-        store.apply(posts.where(jobs.created_day() == day), day)
+    for number, day in enumerate(_days(posts)):
+        store.apply(posts.where(jobs.created_day() == day), number)
     return store.metrics()

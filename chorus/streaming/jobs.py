@@ -7,22 +7,29 @@ write idempotently (see :mod:`chorus.streaming.exactly_once`).
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chorus.operators.metrics import (
-    SUMMARY_DDL,
-    discussion_metrics,
-    merge_summaries,
-    summary_metrics,
-    summary_parts,
+from chorus.operators.geo import distinct_locations, unplaced_locations
+from chorus.operators.lookup import maybe_broadcast
+from chorus.operators.metrics import SUMMARY_DDL, merge_summaries, summary_metrics, summary_parts
+from chorus.operators.reactions import (
+    PARTICIPATION_COLUMNS,
+    POST_COLUMNS,
+    REACTION_COLUMNS,
+    distinct_reactions,
+    original,
+    participation,
 )
-from chorus.operators.reactions import POST_COLUMNS, distinct_reactions, original, participation
 from chorus.plans.ingest import STORED_COLUMNS, Lookups, classify_unique, enrich, rejects
 from chorus.schemas import POSTS_DDL
+from chorus.sources.leveled import SLOTS, WRITTEN, LeveledTable
 from chorus.sources.messages import MESSAGE_KEY
-from chorus.sources.store import BATCH_COLUMN, read_batches, table_exists, write_batches
+from chorus.sources.store import read_batches, write_batches
+from chorus.streaming.addresses import AddressBook
 from chorus.streaming.exactly_once import KEY_SCHEMA, unseen
 
 WINDOW_COUNTS = "window_start timestamp, window_end timestamp, original bigint, rows bigint"
@@ -52,12 +59,21 @@ def archive_stream(messages: DataFrame, raw_path: str, checkpoint: str,
 # -- ingest ----------------------------------------------------------------
 
 def ingest_batch(batch: DataFrame, batch_id: int, lookups: Lookups, posts_path: str,
-                 rejects_path: str, mode: str = "original", model_factory=None) -> None:
-    """Ingest one micro-batch: stored rows and rejects, each message once."""
+                 rejects_path: str, mode: str = "original", model_factory=None, classifier_factory=None,
+                 addresses: AddressBook | None = None) -> None:
+    """Ingest one micro-batch: stored rows and rejects, each message once.
+
+    With ``addresses``, places that no gazetteer token names are asked for
+    there, instead of being looked up in the table of resolver answers.
+    """
     fresh = unseen(batch, [posts_path, rejects_path], batch_id)
     classified = classify_unique(fresh, mode).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stored = enrich(classified.where(F.col("reject_reason").isNull()), lookups, model_factory)
+        kept = classified.where(F.col("reject_reason").isNull())
+        if addresses is not None:
+            addresses.ask(unplaced_locations(distinct_locations(kept), lookups.gazetteer), batch_id)
+            lookups = replace(lookups, geocodes=addresses.answers())
+        stored = enrich(kept, lookups, model_factory, classifier_factory)
         write_batches(stored, posts_path, batch_id, sort_by=MESSAGE_KEY)
         write_batches(rejects(classified), rejects_path, batch_id, sort_by=MESSAGE_KEY)
     finally:
@@ -86,55 +102,58 @@ def created_day() -> F.Column:
 
 
 class MetricsStore:
-    """Metrics kept current by what each batch of posts adds to them.
+    """A metrics table that each batch of posts brings up to date.
 
     The metrics count distinct rows, so the store remembers the reactions and
     participations counted so far, by the day they were created. A batch is
-    compared with the rows of its own days only; what is new is stored under
-    the batch's id, together with its counts per discussed post. Readers add
-    the counts up. A batch applied again replaces what it added before.
+    compared with the rows of its own days only. What is new is added to the
+    stored metrics of the discussed posts it touches; all others stay as they
+    are. Batches are numbered without gaps; one that was applied before is
+    recognised, so a job may stop between any two writes and repeat a batch.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, slots: int = SLOTS):
         self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _add_new(self, rows: DataFrame, name: str, batch_id: int | str, days: list[str]) -> DataFrame:
-        """Store the distinct ``rows`` that no other batch has, and return them."""
-        path, columns, schema = f"{self.root}/{name}", rows.columns, _ddl(rows)
-        fresh = rows.where("original IS NOT NULL").withColumn("day", created_day())
-        if table_exists(self.spark, path):
-            known = read_batches(self.spark, path, f"{schema}, day string") \
-                .where(F.col("day").isin(days) & (F.col(BATCH_COLUMN) != F.lit(str(batch_id)))).drop(BATCH_COLUMN)
-            # Grouping treats NULLs as equal, which a join would not.
-            fresh = fresh.withColumn("known", F.lit(0)).unionByName(known.withColumn("known", F.lit(1))) \
-                .groupBy(*columns, "day").agg(F.max("known").alias("known")).where("known = 0").drop("known")
-        write_batches(fresh, path, batch_id, within=["day"])
-        return read_batches(self.spark, path, f"{schema}, day string") \
-            .where(F.col(BATCH_COLUMN) == F.lit(str(batch_id))).select(*columns)
-
-    def apply(self, batch: DataFrame, batch_id: int | str) -> None:
-        """Count what a batch of posts adds to each discussion."""
+        root = root.rstrip("/")
+        rows = dict(part.split(" ", 1) for part in POSTS_DDL.split(", ")) | {"original": "bigint"}
+        self.reactions, self.participations = (
+            LeveledTable(spark, f"{root}/{name}", ", ".join(f"{c} {rows[c]}" for c in columns) + ", day string",
+                         within="day", slots=slots)
+            for name, columns in (("reactions", REACTION_COLUMNS), ("participations", PARTICIPATION_COLUMNS)))
+        self.table = LeveledTable(spark, f"{root}/metrics", SUMMARY_DDL, key=["original"], slots=slots)
+
+    @staticmethod
+    def _add_new(table: LeveledTable, rows: DataFrame, number: int, days: list[str]) -> DataFrame:
+        """Store the distinct ``rows`` that no earlier batch had, and return them."""
+        columns = [*rows.columns, "day"]
+        known = table.rows().where(F.col("day").isin(days) & (F.col(WRITTEN) < number)).select(*columns, F.lit(1).alias("known"))
+        # Grouping treats NULLs as equal, which a join would not.
+        fresh = rows.where("original IS NOT NULL").withColumn("day", created_day()).withColumn("known", F.lit(0)) \
+            .unionByName(known).groupBy(*columns).agg(F.max("known").alias("known")).where("known = 0").drop("known")
+        table.write(fresh, number)
+        return table.batch(number).select(*rows.columns)
+
+    def apply(self, batch: DataFrame, number: int) -> None:
+        """Bring the metrics of the posts that ``batch`` discusses up to date."""
+        if not self.table.rows().where(F.col(WRITTEN) > number).isEmpty():
+            return
         posts = batch.select(*POST_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+        # The calendar days of one batch: a short list.
+        days = [r[0] for r in posts.select(created_day()).distinct().collect()]
+        reactions = self._add_new(self.reactions, distinct_reactions(posts), number, days)
+        participants = self._add_new(self.participations, participation(posts), number, days)
+        added = merge_summaries(summary_parts(reactions, participants, posts)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            # The calendar days of one batch: a short list.
-            days = [r[0] for r in posts.select(created_day()).distinct().collect()]
-            reactions = self._add_new(distinct_reactions(posts), "reactions", batch_id, days)
-            participants = self._add_new(participation(posts), "participations", batch_id, days)
-            write_batches(summary_parts(reactions, participants, posts), f"{self.root}/counts", batch_id)
+            before = self.table.newest(self.table.rows().where(F.col(WRITTEN) < number).join(
+                maybe_broadcast(added.select("original")), "original", "left_semi")).drop(WRITTEN)
+            self.table.write(merge_summaries(before.unionByName(added)), number)
         finally:
+            added.unpersist()
             posts.unpersist()
 
     def metrics(self) -> DataFrame:
         """The metrics of all batches together."""
-        path = f"{self.root}/counts"
-        if not table_exists(self.spark, path):
-            return discussion_metrics(self.spark.createDataFrame([], POSTS_DDL))
-        return summary_metrics(merge_summaries(read_batches(self.spark, path, SUMMARY_DDL)))
-
-
-def _ddl(df: DataFrame) -> str:
-    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema)
+        return summary_metrics(self.table.read())
 
 
 def live_metrics_stream(posts: DataFrame, store: MetricsStore, checkpoint: str,

@@ -64,3 +64,9 @@ def test_model_scores_plug_in(spark):
            for r in sentiment.model_scores(rows, "text", stub_model_factory, batch_size=2).collect()}
     assert got[1] == pytest.approx(0.9) and got[2] == pytest.approx(0.2) and got[3] is None
     assert rows.where(F.col("text").isNotNull()).count() == 2
+
+
+def test_large_ids_pass_a_model_unchanged(spark):
+    rows = spark.createDataFrame([(2 ** 60 + 1, None, "good"), (None, 2 ** 60 + 3, "meh")], "a bigint, b bigint, text string")
+    found = sentiment.model_scores(rows, "text", stub_model_factory).select("a", "b").collect()
+    assert [tuple(r) for r in found] == [(2 ** 60 + 1, None), (None, 2 ** 60 + 3)]
