@@ -3,10 +3,10 @@
 Texts are tokenised once; only the sizes of their pieces travel. Pieces are
 dealt into groups of bounded size, and each group is packed in one task:
 best fit, longest first, then a local search over the bins that are not
-full. It takes the emptiest bin and moves its pieces into the others, or
+full. Beginning with the emptiest, a bin moves its pieces into others, or
 exchanges one for one, two for one or one for two, whenever that fills the
 other bin further. The sum of squared fills grows with every step, until
-bins fall empty. A group leaves at most about one sequence part full, which
+bins fall empty and no step is left. A group leaves at most about one sequence part full, which
 is why groups are large.
 """
 
@@ -16,6 +16,7 @@ import json
 import re
 import zlib
 from array import array
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import combinations
 
@@ -138,44 +139,110 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def _exchange(donor: list[int], other: list[int], free: int, lengths: list[int]) -> tuple[list, list] | None:
-    """What to give and take so that ``other`` fills up most."""
-    giving = [*combinations(donor, 1), *combinations(donor, 2)]
-    taking = [(), *combinations(other, 1), *combinations(other, 2)]
-    size = {s: sum(lengths[i] for i in s) for s in (*giving, *taking)}
-    best, found = 0, None
-    for g in giving:
-        for t in taking:
-            if len(g) + len(t) < 4 and best < size[g] - size[t] <= free:
-                best, found = size[g] - size[t], (g, t)
-    return found
+class _Offers:
+    """What underfull bins would take, by the length that fills them.
 
+    A bin with room ``r`` is filled by a piece of ``r``, or by one of ``r + t``
+    in exchange for pieces of ``t``. Bins are found by that length and their
+    room, so no two bins have to be compared.
+    """
 
-def improve(bins: list[list[int]], lengths: list[int], capacity: int, tries: int = 2000) -> list[list[int]]:
+    def __init__(self, capacity: int):
+        self.lengths = 0
+        self.rooms = [0] * (capacity + 1)
+        self.bins: dict[tuple[int, int], dict[int, tuple[int, ...]]] = {}
+
+    def change(self, number: int, room: int, taken: Iterable[tuple[int, ...]], add: bool) -> None:
+        """Add or withdraw what a bin offers for the pieces ``taken`` from it."""
+        for pieces in taken:
+            length = room + sum(pieces)
+            held = self.bins.setdefault((length, room), {})
+            if add:
+                held[number] = pieces
+                self.rooms[length] |= 1 << room
+                self.lengths |= 1 << length
+            else:
+                held.pop(number, None)
+                if not held:
+                    self.rooms[length] &= ~(1 << room)
+                    if not self.rooms[length]:
+                        self.lengths &= ~(1 << length)
+
+    def best(self, size: int, most_left: int) -> tuple[int, int, int] | None:
+        """``(left, -gain, length)`` of the offer that ``size`` fills best, if it leaves less room than ``most_left``."""
+        later = self.lengths >> size
+        while later:
+            left = (later & -later).bit_length() - 1
+            if left >= most_left:
+                return None
+            room = self.rooms[size + left].bit_length() - 1
+            # A bin that had no more room than is left would gain nothing.
+            if room > left:
+                return left, left - room, size + left
+            later &= later - 1
+        return None
+
+
+def improve(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
     """Empty bins by exchanges that increase the sum of squared fills.
 
-    Stops when the free room left can't hold the emptiest bin, or when that
-    bin can't be emptied within ``tries`` exchanges; no piece is ever lost.
+    Each underfull bin in turn, the emptiest first, gives one or two pieces to
+    another for none, one or two (three or less change places), such that the
+    other is filled as far as possible. That goes on until a pass over all
+    bins changes nothing, or no fewer bins can hold the pieces. Pieces of one
+    length are the same here, so many equal ones cost no more than a few.
     """
+    least = -(-sum(lengths) // capacity)
+    held = [Counter(lengths[i] for i in b) for b in bins]
     fill = [sum(lengths[i] for i in b) for b in bins]
-    open_bins = sorted((k for k in range(len(bins)) if fill[k] < capacity), key=lambda k: fill[k])
-    room = sum(capacity - fill[k] for k in open_bins)
-    while len(open_bins) > 1 and room - capacity + fill[open_bins[0]] >= fill[open_bins[0]]:
-        donor = open_bins[0]
-        for k in sorted(open_bins[1:], key=lambda k: -fill[k])[:tries]:
-            while bins[donor] and fill[k] < capacity and fill[k] >= fill[donor] and (
-                    step := _exchange(bins[donor], bins[k], capacity - fill[k], lengths)):
-                given, taken = step
-                bins[donor] = [i for i in bins[donor] if i not in given] + list(taken)
-                bins[k] = [i for i in bins[k] if i not in taken] + list(given)
-                fill[donor], fill[k] = (sum(lengths[i] for i in bins[b]) for b in (donor, k))
-            if not bins[donor]:
+    few, pairs = _Offers(capacity), _Offers(capacity)
+
+    def offer(k: int, add: bool) -> None:
+        if 0 < fill[k] < capacity:
+            few.change(k, capacity - fill[k], [(), *((n,) for n in held[k])], add)
+            pairs.change(k, capacity - fill[k], _pairs(held[k]), add)
+
+    for k in range(len(bins)):
+        offer(k, True)
+    left, changed = len(bins), True
+    while changed and left > least:
+        changed = False
+        for donor in sorted((k for k in range(len(bins)) if 0 < fill[k] < capacity), key=fill.__getitem__):
+            if not 0 < fill[donor] < capacity:
+                continue
+            offer(donor, False)
+            while fill[donor]:
+                # Squared fills only grow if the other bin ends up fuller than this one is.
+                most = capacity - fill[donor]
+                options = [(found, given, offers) for given, tables in (
+                    *(((n,), (few, pairs)) for n in held[donor]), *((p, (few,)) for p in _pairs(held[donor])))
+                    for offers in tables if (found := offers.best(sum(given), most))]
+                if not options:
+                    break
+                (_, _, length), given, offers = min(options, key=lambda o: o[0])
+                room = offers.rooms[length].bit_length() - 1
+                other, taken = next(iter(offers.bins[length, room].items()))
+                offer(other, False)
+                held[donor] = held[donor] - Counter(given) + Counter(taken)
+                held[other] = held[other] - Counter(taken) + Counter(given)
+                moved = sum(given) - sum(taken)
+                fill[donor], fill[other] = fill[donor] - moved, fill[other] + moved
+                offer(other, True)
+                changed = True
+            offer(donor, True)
+            left -= not fill[donor]
+            if left <= least:
                 break
-        if bins[donor]:
-            break
-        room -= capacity
-        open_bins = sorted((k for k in open_bins[1:] if fill[k] < capacity), key=lambda k: fill[k])
-    return [b for b in bins if b]
+    places = defaultdict(list)
+    for b in bins:
+        for i in b:
+            places[lengths[i]].append(i)
+    return [[places[n].pop() for n in b.elements()] for b in held if b]
+
+
+def _pairs(held: Counter) -> list[tuple[int, int]]:
+    """The different pairs of lengths in a bin."""
+    return [*combinations(held, 2), *((n, n) for n, times in held.items() if times > 1)]
 
 
 def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
