@@ -22,11 +22,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chorus.llm import words
 from chorus.operators.components import connected_components
+from chorus.operators.lookup import maybe_broadcast
 from chorus.session import stored
 
 BINS, ROWS_PER_BAND = 256, 8
@@ -34,6 +35,8 @@ BINS, ROWS_PER_BAND = 256, 8
 HUBS = 8
 # Shingles are counted by this many of their top bits to tell rare from common.
 COUNT_BITS = 20
+# Members of a group that are listed together, about.
+LISTED = 1000
 # Row i: the order in which bin i looks for a filled bin to copy.
 _DONORS = np.array([np.random.default_rng(i).permutation(BINS) for i in range(BINS)], np.uint8)
 _EDGES = np.arange(BINS, dtype=np.uint64) << np.uint64(56)
@@ -167,23 +170,37 @@ def _similar_candidates(sets: DataFrame, percent: int) -> DataFrame:
                 sizes = [len(key) for key, _, _ in made]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate([key for key, _, _ in made]).view(np.int64)),
-                     *(pa.array(np.repeat(part.column(c).to_numpy(), sizes)) for c in (0, 1)),
+                     *(pa.array(np.repeat(part.column(c).to_numpy(), sizes)) for c in (0, 1, 3)),
                      pa.array(np.repeat([len(row) for row in rows], sizes)),
                      *(pa.array(np.concatenate([m[c] for m in made])) for c in (1, 2))],
-                    ["key", "id", "group", "n", "place", "side"])
-
-    keys = sets.select("id", "group", "shingles").mapInArrow(
-        run, "key bigint, id bigint, group bigint, n bigint, place bigint, side bigint")
-    # Members of one group meet as a list, so they aren't paired with each other.
-    lists = keys.groupBy("key", "side", "group").agg(F.collect_list(F.struct("id", "n", "place")).alias("members"))
-    small = lists.where("side <= 0").select("key", "side", F.col("group").alias("low"), F.col("members").alias("x"))
-    large = lists.where("side >= 0").select("key", F.col("group").alias("high"), F.col("members").alias("y"))
-    met = small.join(large, "key").where("low < high OR (side < 0 AND low > high)")
-    pairs = met.select(F.explode("x").alias("x"), "y").select("x", F.explode("y").alias("y"))
-    # At most what follows the first shared shingle in both sets is shared too.
-    left = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
-    return pairs.where((100 + percent) * left >= percent * (F.col("x.n") + F.col("y.n"))).select(
-        F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+                    ["key", "id", "group", "part", "n", "place", "side"])
+
+    # Members of one group meet as lists, so they aren't paired with each other. Large groups have several lists.
+    large = sets.groupBy("group").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > LISTED)
+    part = F.pmod(F.xxhash64("id"), F.ceil(F.coalesce("size", F.lit(1)) / LISTED)).alias("part")
+    keys = sets.join(maybe_broadcast(large), "group", "left").select("id", "group", "shingles", part).mapInArrow(
+        run, "key bigint, id bigint, group bigint, part bigint, n bigint, place bigint, side bigint")
+    lists = keys.groupBy("key", "side", "group", "part").agg(F.collect_list(F.struct("id", "n", "place")).alias("members"))
+    named = F.struct("group", "part")
+    low = lists.where("side <= 0").select("key", "side", named.alias("low"), F.col("members").alias("x"))
+    high = lists.where("side >= 0").select("key", named.alias("high"), F.col("members").alias("y"))
+    met = low.join(high, "key").where("low.group < high.group OR (side < 0 AND low.group > high.group)")
+    # Two similar lists meet at many keys. The longer one stays a list until all its meetings with a document are known.
+    short = F.size("x") <= F.size("y")
+    singles = met.select(
+        F.explode(F.when(short, F.col("x")).otherwise(F.col("y"))).alias("one"), F.when(short, F.col("y")).otherwise(F.col("x")).alias("others"),
+        F.when(short, F.col("high")).otherwise(F.col("low")).alias("list"))
+
+    def near(other: Column) -> Column:
+        # At most what follows the first shared shingle in both sets is shared too.
+        left = F.least(F.col("one.n") - F.col("one.place"), other["n"] - other["place"])
+        return (100 + percent) * left >= percent * (F.col("one.n") + other["n"])
+
+    ids = F.array_sort(F.transform(F.filter("others", near), lambda other: other["id"]))
+    partners = singles.select(F.col("one.id").alias("id"), "list", ids.alias("ids")).where("size(ids) > 0") \
+        .groupBy("id", "list").agg(F.array_distinct(F.flatten(F.collect_set("ids"))).alias("ids"))
+    return partners.select("id", F.explode("ids").alias("other")).select(
+        F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
 def _grouped(ids: DataFrame, links: DataFrame) -> DataFrame:
