@@ -31,17 +31,21 @@ def post_copies(messages: DataFrame) -> DataFrame:
         "received_at", "topic_partition", "msg_offset", F.explode(copies).alias("copy")).where("copy IS NOT NULL")
 
 
-def discussed_posts(messages: DataFrame) -> DataFrame:
-    """``(original, text, lang, created_at, user_id, screen_name)`` per discussed post.
+def latest_copies(messages: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``wanted`` (unique by ``original``) with what the latest copy of each post says.
 
     The copy from the message received last counts; then that of the higher
     partition, the higher offset, and the outermost one of a message. Posts
     that no message has a copy of stay, with NULLs. Copies are compared
     before they are shuffled, so a post that everybody quotes is no hot key.
     """
-    wanted = normalized(messages).select(original().alias("original")).where("original IS NOT NULL").distinct()
     order = F.struct("received_at", "topic_partition", "msg_offset", "copy.place")
     latest = post_copies(messages).groupBy(F.col("copy.id").alias("original")).agg(F.max_by("copy", order).alias("copy"))
     return wanted.join(latest, "original", "left").select(
         "original", "copy.text", "copy.lang", parse_status_time(F.col("copy.created_at")).alias("created_at"),
         "copy.user_id", "copy.screen_name")
+
+
+def discussed_posts(messages: DataFrame) -> DataFrame:
+    """``(original, text, lang, created_at, user_id, screen_name)`` per discussed post."""
+    return latest_copies(messages, normalized(messages).select(original().alias("original")).where("original IS NOT NULL").distinct())

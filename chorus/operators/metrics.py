@@ -94,10 +94,13 @@ def participation_groups(posts: DataFrame, include_null_original: bool = False,
     )
 
 
-def discussion_summary(posts: DataFrame, include_null_original: bool = False) -> DataFrame:
-    """Everything the metrics need, one row per original of R."""
+def discussion_summary(posts: DataFrame, include_null_original: bool = False, by: list[Column] | None = None) -> DataFrame:
+    """Everything the metrics need, one row per original of R.
+
+    ``by`` splits an original's row further, by columns made from those of R.
+    """
     groups = participation_groups(posts, include_null_original)
-    return groups.groupBy("original").agg(
+    return groups.groupBy("original", *(by or [])).agg(
         F.min("created_at").alias("earliest"),
         F.max("created_at").alias("last_seen"),
         F.count(F.lit(1)).alias("resonance"),
@@ -167,8 +170,8 @@ def discussion_metrics(posts: DataFrame, corrected: bool = False) -> DataFrame:
     return summary_metrics(discussion_summary(posts), corrected)
 
 
-def summary_metrics(summary: DataFrame, corrected: bool = False) -> DataFrame:
-    """The metrics of :func:`discussion_metrics` from a :func:`discussion_summary`."""
+def summary_metrics(summary: DataFrame, corrected: bool = False, by: list[str] | None = None) -> DataFrame:
+    """The metrics of :func:`discussion_metrics` from a :func:`discussion_summary`, with its columns ``by``."""
     s = summary.where(F.col("all_re") > 0)
     all_re = F.col("all_re").cast("double")
     pos = F.col("pos_re").cast("double")
@@ -204,7 +207,7 @@ def summary_metrics(summary: DataFrame, corrected: bool = False) -> DataFrame:
     ]
     if corrected:
         cols.append(F.col("verified_users").cast("bigint").alias("verified_users"))
-    return s.select(*cols)
+    return s.select(*(by or []), *cols)
 
 
 def stance_counts(posts: DataFrame) -> DataFrame:

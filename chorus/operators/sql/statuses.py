@@ -300,6 +300,24 @@ FROM status_messages GROUP BY topic_partition
 """
 
 # Query name -> SQL text.
+# Accounts with two posts in common that both shared within a day, and their connected groups.
+COORDINATED_ACCOUNTS = """
+WITH RECURSIVE kept AS (""" + NORMALIZED_STATUSES + """), own AS (""" + CONDENSED_STATUSES + """), shares AS (
+    SELECT DISTINCT CAST(json_extract_string(m.msg_value, '$.user.id') AS BIGINT) AS account,
+           CAST(json_extract_string(m.msg_value, '$.retweeted_status.id') AS BIGINT) AS post, own.created_at AS at
+    FROM kept JOIN own USING (topic_partition, msg_offset) JOIN status_messages m USING (topic_partition, msg_offset)
+    WHERE kept.kind IN ('retweet', 'retweeted_quote')
+), links AS (
+    SELECT x.account AS a, y.account AS b FROM shares x JOIN shares y ON x.post = y.post AND x.account <> y.account
+    WHERE abs(epoch(x.at) - epoch(y.at)) <= 86400 GROUP BY ALL HAVING count(DISTINCT x.post) >= 2
+), reached AS (
+    SELECT a, b FROM links UNION SELECT r.a, l.b FROM reached r JOIN links l ON l.a = r.b
+)
+SELECT r.a AS user_id, least(r.a, min(r.b)) AS group_id,
+       (SELECT count(*) FROM links l WHERE l.a = r.a) AS partners, count(*) AS members
+FROM reached r GROUP BY r.a
+"""
+
 QUERIES = {
     "decode_statuses": DECODED_STATUSES,
     "dedupe_messages": DISTINCT_MESSAGES,
@@ -322,4 +340,5 @@ QUERIES = {
     "rejected_statuses": REJECTED_STATUSES,
     "arrival_lag": ARRIVAL_LAG,
     "duplicate_deliveries": DUPLICATE_DELIVERIES,
+    "coordinated_accounts": COORDINATED_ACCOUNTS,
 }

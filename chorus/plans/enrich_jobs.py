@@ -5,15 +5,17 @@ Each function takes a session and the folder holding the tables.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chorus.functions.text import location_tokens
-from chorus.operators import fuzzy, geo, keywords, normalize, sentiment
+from chorus.operators import distill, fuzzy, geo, keywords, normalize, sentiment, word_classes
+from chorus.plans.digest import DigestTable
 from chorus.plans.ingest import Lookups, ingest
 from chorus.sources import gazetteer as gazetteer_source
 from chorus.sources.messages import MESSAGE_KEY
-from chorus.session import ensure_checkpoint_dir, new_work_dir
+from chorus.session import ensure_checkpoint_dir, new_work_dir, stored
 from chorus.sources.tables import read_table
 
 
@@ -126,6 +128,37 @@ def ingest_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(posts.schema).parquet(f"{folder}/posts")
 
 
+def daily_digest(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """Ingest the message log, write the report of each of its days, and return all reports."""
+    digest = DigestTable(spark, new_work_dir(spark, "digest"))
+    digest.write(ingest_statuses(spark, data_dir), _t(spark, data_dir, "status_messages"), top)
+    return digest.read()
+
+
+def distill_sentiment(spark: SparkSession, data_dir: str, scored_before: str = "2026-02-16 00:00:00") -> DataFrame:
+    """Score later texts by a classifier learned from the scores of earlier ones.
+
+    Texts first stored before ``scored_before`` have the lexicon's score. The
+    classifier is written to the shared folder and read back for the others.
+    Without any earlier text, all scores are 0.5.
+    """
+    texts = stored(distill.distinct_texts(_t(spark, data_dir, "posts")), "texts")
+    early = F.coalesce(F.col("first_seen") < F.lit(scored_before).cast("timestamp"), F.lit(False))
+    scored, later = texts.where(early), texts.where(~early)
+    if scored.isEmpty():
+        return later.select("lang", "text", F.lit(0.5).alias("positive_score"))
+    scores = sentiment.lexicon_scores(scored, ["lang", "text"], _t(spark, data_dir, "sentiment_lexicon"))
+    path = new_work_dir(spark, "classifier")
+    distill.learn_classifier(stored(scores, "scored-texts")).save(path)
+    return distill.score_texts(later, PipelineModel.load(path))
+
+
+def tag_words_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of the words that the lexicon lacks or withholds as a test, from their use in plain texts."""
+    lexicon = word_classes.without_withheld(_t(spark, data_dir, "pos_lexicon"))
+    return word_classes.classify_words(_t(spark, data_dir, "plain_texts"), lexicon)
+
+
 def _unmatched_location_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct location tokens of gated statuses that equal no gazetteer token."""
     tokens = _locations(spark, data_dir).select(

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chorus.operators import activity, approx, graph, metrics, reactions
+from chorus.operators import activity, approx, graph, metrics, onset, reactions, related
 from chorus.sources.tables import read_table
 
 
@@ -142,3 +142,11 @@ def discussion_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_stance(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.keyword_stance(_posts(spark, data_dir))
+
+
+def controversy_onset(spark: SparkSession, data_dir: str) -> DataFrame:
+    return onset.controversy_onset(_posts(spark, data_dir))
+
+
+def related_discussions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return related.related_discussions(_posts(spark, data_dir))

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chorus.operators import audience, discussed, influence, normalize, stream_stats
+from chorus.operators import audience, coordination, discussed, influence, normalize, stream_stats
 from chorus.sources import messages as msgs
 from chorus.sources.tables import read_table
 
@@ -111,3 +111,7 @@ def discussed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def influential_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return influence.influential_accounts(_messages(spark, data_dir))
+
+
+def coordinated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coordination.coordinated_accounts(_messages(spark, data_dir))

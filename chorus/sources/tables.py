@@ -13,6 +13,7 @@ TABLE_NAMES = (
     "sentiment_lexicon",
     "pos_lexicon",
     "stop_words",
+    "plain_texts",
 )
 
 
