@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from chorus.llm.urlfilter import split_url
 from chorus.session import new_work_dir, stored
 
+# Archived bytes that one task reads back, about.
+TASK_BYTES = 128 << 20
 BLOCK_CAPTURES = 3000
 # Fast compression: archives are read far more often than their size matters.
 LEVEL = 1
@@ -97,6 +99,11 @@ def parse_record(data: bytes) -> tuple[int, int, str, str, int | None, bytes]:
     return page(fields["WARC-Record-ID"]), size, digest, kind, page(refers) if refers else None, payload
 
 
+def _file_system(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path of an address. Hadoop's name for S3 is ``s3a``."""
+    return FileSystem.from_uri("s3" + uri[3:] if uri.startswith("s3a://") else uri)
+
+
 def write_archives(pages: DataFrame, date: str, id_col: str = "page_id", url_col: str = "url",
                    payload_col: str = "html", least_revisit: int = 0) -> Archives:
     """Write all pages and index them. A NULL payload is an empty one.
@@ -115,7 +122,7 @@ def write_archives(pages: DataFrame, date: str, id_col: str = "page_id", url_col
     revisits = stored(digests.join(repeated, "digest").where("id < last").select("id", "last"), "revisits")
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = FileSystem.from_uri(folder)
+        files, root = _file_system(folder)
         files.create_dir(root, recursive=True)
         name, at = f"{uuid.uuid4().hex}.warc.gz", 0
         with files.open_output_stream(f"{root}/{name}", compression=None) as out:
@@ -132,7 +139,7 @@ def write_archives(pages: DataFrame, date: str, id_col: str = "page_id", url_col
     blocks = captures.repartitionByRange("key", "id").sortWithinPartitions("key", "id")
 
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = FileSystem.from_uri(folder)
+        files, root = _file_system(folder)
         name, at, held = f"{uuid.uuid4().hex}.cdx.gz", 0, []
         with files.open_output_stream(f"{root}/{name}", compression=None) as out:
             def close() -> pa.RecordBatch:
@@ -162,7 +169,7 @@ def _captures(rows: list[tuple]) -> pa.RecordBatch:
 
 
 def _range(path: str, at: int, size: int) -> bytes:
-    files, name = FileSystem.from_uri(path)
+    files, name = _file_system(path)
     with files.open_input_file(name) as source:
         source.seek(at)
         return source.read(size)
@@ -192,7 +199,7 @@ def read_archives(archives: Archives) -> DataFrame:
             found = []
             for archive, at, size in zip(*(c.to_pylist() for c in batch.columns)):
                 if archive != path:
-                    files, name = FileSystem.from_uri(archive)
+                    files, name = _file_system(archive)
                     path, source = archive, files.open_input_file(name)
                 source.seek(at)
                 found.append(parse_record(source.read(size))[:5])
@@ -200,10 +207,13 @@ def read_archives(archives: Archives) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found) if found else [()] * 5, kinds)],
                                              ["id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
 
-    # Stretches of an archive, so that a large one is shared by many tasks.
-    stretch = F.floor(F.col("at") / (8 << 20))
+    # Stretches of an archive, so that a large one is shared by many tasks. Their
+    # number comes from the archives' size, as the index that is shuffled is small.
+    size = archives.captures.agg(F.sum("size")).first()[0] or 0
+    tasks = max(archives.captures.sparkSession.sparkContext.defaultParallelism, size // TASK_BYTES + 1)
+    stretch = F.floor(F.col("at") / (size // (4 * tasks) + 1))
     return archives.directory.repartition("file", "at").mapInArrow(list_blocks, _CAPTURE) \
-        .repartition("archive", stretch).sortWithinPartitions("archive", "at").select("archive", "at", "size") \
+        .repartition(tasks, "archive", stretch).sortWithinPartitions("archive", "at").select("archive", "at", "size") \
         .mapInArrow(read, "id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint")
 
 
