@@ -117,7 +117,8 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, id_col: str
     and a 0/1 ``label``; without them :func:`labelled_by_form` provides
     some. At most ``max_labelled`` of each kind are used. If there are
     findings of one kind only, all candidates get that kind, and without any
-    all count as secrets: nothing is dropped unless something taught it.
+    all count as secrets: nothing is dropped unless something taught it. A
+    NULL text has no candidates.
     """
     found = stored(candidates(docs, id_col, text_col, path_col), "candidates")
     if labelled is None:

@@ -114,6 +114,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     A rule fits its host and all subdomains if the path starts with the
     rule's. The longest rule decides, of equally long ones that with the
     longer host. Without one, ``rule`` is NULL and the verdict ``otherwise``.
+    A NULL address, like one without ``://``, has an empty host and path, and
+    no rule.
     """
     index = build_index(rules)
 
