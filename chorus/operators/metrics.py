@@ -24,7 +24,7 @@ from chorus.functions.ranking import rank_descending, round_significant, top_k_w
 from chorus.operators.reactions import (
     PARTICIPATION_COLUMNS,
     REACTION_COLUMNS,
-    bare_retweet_counts,
+    bare_rows,
     distinct_reactions,
     participation,
     participation_entries,
@@ -127,20 +127,24 @@ def summary_parts(reactions: DataFrame, participants: DataFrame, posts: DataFram
     """The summary as parts to be merged, from distinct rows that are known already.
 
     ``reactions`` and ``participants`` are rows of A and R; of ``posts`` only
-    the bare reposts are counted. A discussed post has up to three rows,
-    whose absent numbers are NULL.
+    the bare reposts are counted. Each row is a part, whose absent numbers are
+    NULL, so that merging them is the only step that shuffles.
     """
     pos, neu, neg = _stance(F.col("positive_score"), POSITIVE_ABOVE, NEGATIVE_BELOW)
-    reacted = reactions.groupBy("original").agg(
-        F.count(F.lit(1)).alias("all_re"), F.count_if(pos).alias("pos_re"), F.count_if(neu).alias("neu_re"),
-        F.count_if(neg).alias("neg_re"), F.count_if(F.col("factchecked")).alias("factchecked_re"),
-        F.count("positive_score").alias("scored_re"))
-    reached = participants.groupBy("original").agg(
-        F.min("created_at").alias("earliest"), F.max("created_at").alias("last_seen"),
-        F.count(F.lit(1)).alias("resonance"),
-        F.sum(follower_weight(F.col("user_followers"))).alias("resonance_adjusted"),
-        F.count_if(F.col("user_verified")).alias("verified_users"), F.collect_set("country").alias("countries_set"))
-    bare = bare_retweet_counts(posts).where("original IS NOT NULL").withColumnRenamed("bare_rts", "bare_total")
+
+    def one_if(condition: Column) -> Column:
+        return F.when(condition, 1)
+
+    reacted = reactions.select(
+        "original", F.lit(1).alias("all_re"), one_if(pos).alias("pos_re"), one_if(neu).alias("neu_re"),
+        one_if(neg).alias("neg_re"), one_if(F.col("factchecked")).alias("factchecked_re"),
+        one_if(F.col("positive_score").isNotNull()).alias("scored_re"))
+    reached = participants.select(
+        "original", F.col("created_at").alias("earliest"), F.col("created_at").alias("last_seen"),
+        F.lit(1).alias("resonance"), follower_weight(F.col("user_followers")).alias("resonance_adjusted"),
+        one_if(F.col("user_verified")).alias("verified_users"),
+        F.array_compact(F.array("country")).alias("countries_set"))
+    bare = bare_rows(posts).where("original IS NOT NULL").select("original", F.lit(1).alias("bare_total"))
     return reacted.unionByName(reached, allowMissingColumns=True).unionByName(bare, allowMissingColumns=True)
 
 

@@ -76,5 +76,6 @@ class LeveledTable:
                 begin = first - self.slots ** (level + 1)
                 full = stored.where(F.col(PART).startswith(f"{level}-") & (F.col(WRITTEN) >= begin) & (F.col(WRITTEN) < first))
                 self._put(self.newest(full), level + 1, number // self.slots - 1, begin)
-        rows.withColumn(PART, F.lit(part)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        # A small batch makes one file per folder, so that later batches don't open thousands.
+        rows.withColumn(PART, F.lit(part)).hint("rebalance", *map(F.col, self.within)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy(*self.within, PART).parquet(self.path)

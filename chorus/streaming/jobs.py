@@ -142,14 +142,12 @@ class MetricsStore:
         days = [r[0] for r in posts.select(created_day()).distinct().collect()]
         reactions = self._add_new(self.reactions, distinct_reactions(posts), number, days)
         participants = self._add_new(self.participations, participation(posts), number, days)
-        added = merge_summaries(summary_parts(reactions, participants, posts)).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            before = self.table.newest(self.table.rows().where(F.col(WRITTEN) < number).join(
-                maybe_broadcast(added.select("original")), "original", "left_semi")).drop(WRITTEN)
-            self.table.write(merge_summaries(before.unionByName(added)), number)
-        finally:
-            added.unpersist()
-            posts.unpersist()
+        added = summary_parts(reactions, participants, posts)
+        touched = posts.select(original().alias("original")).where("original IS NOT NULL").distinct()
+        before = self.table.newest(self.table.rows().where(F.col(WRITTEN) < number).join(
+            maybe_broadcast(touched), "original", "left_semi")).drop(WRITTEN)
+        self.table.write(merge_summaries(before.unionByName(added, allowMissingColumns=True)), number)
+        posts.unpersist()
 
     def metrics(self) -> DataFrame:
         """The metrics of all batches together."""

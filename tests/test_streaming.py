@@ -141,3 +141,15 @@ def test_a_batch_reads_only_the_offsets_it_spans(spark):
     spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "GreaterThanOrEqual(msg_offset,40)" in plan and "LessThanOrEqual(msg_offset,49)" in plan
     assert known.count() == 10
+
+
+def test_a_batch_of_metrics_adds_one_file_per_folder(spark):
+    from chorus.operators.reactions import POST_COLUMNS
+
+    posts = read_table(spark, data_dir("odd"), "posts").select(*POST_COLUMNS)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    store = jobs.MetricsStore(spark, root)
+    for number in range(3):
+        store.apply(posts.where(F.pmod("id", F.lit(3)) == number), number)
+    folders = [[f for f in files if f.endswith(".parquet")] for _, _, files in os.walk(root)]
+    assert max(map(len, folders)) == 1
