@@ -15,7 +15,8 @@ from chorus.operators.lookup import maybe_broadcast
 from chorus.operators.normalize import classified_messages
 from chorus.session import stored
 from chorus.sources.messages import MESSAGE_KEY, is_one_object
-from chorus.sources.store import BATCH_COLUMN, read_batches, table_exists, write_batches
+from chorus.sources.store import BATCH_COLUMN, read_batches, write_batches
+from chorus.streaming.exactly_once import unseen
 
 KEPT = "topic_partition int, msg_offset bigint, status_id bigint, id bigint, text string"
 
@@ -54,11 +55,10 @@ class DeletionAwareStore:
         """
         write_batches(delete_notices(messages), self.notices_path, batch_id)
         new = classified_messages(messages, extra=["status_id"]).where("reject_reason IS NULL") \
-            .select(*MESSAGE_KEY, "status_id", "id", "text").dropDuplicates(MESSAGE_KEY)
-        if table_exists(self.spark, self.rows_path):
-            earlier = self.rows().where(F.col(BATCH_COLUMN) != str(batch_id)).select(*MESSAGE_KEY)
-            new = new.join(earlier, MESSAGE_KEY, "left_anti")
-        write_batches(_without(new, self.notices()), self.rows_path, batch_id)
+            .select(*MESSAGE_KEY, "status_id", "id", "text")
+        new = unseen(new, [self.rows_path], batch_id, keys=messages)
+        # All notices so far are shuffled, as shipping them with each batch would grow with the log.
+        write_batches(_without(new, self.notices().hint("merge")), self.rows_path, batch_id)
         self.purge(read_batches(self.spark, self.notices_path, "deleted bigint")
                    .where(F.col(BATCH_COLUMN) == str(batch_id)).select("deleted"))
 
@@ -70,14 +70,13 @@ class DeletionAwareStore:
         touched = [r[0] for r in hit.select(BATCH_COLUMN).distinct().collect()]
         if not touched:
             return
-        left = _without(self.rows().where(F.col(BATCH_COLUMN).isin(touched)), notices)
+        left = _without(self.rows().where(F.col(BATCH_COLUMN).isin(touched)), named)
         places = self.spark.createDataFrame([(None,) * 5 + (name,) for name in touched], f"{KEPT}, {BATCH_COLUMN} string")
         # The rows are read from the files that they replace, so they are kept elsewhere first.
         write_batches(stored(left.unionByName(places), "purged"), self.rows_path, F.col(BATCH_COLUMN))
 
 
 def _without(rows: DataFrame, notices: DataFrame) -> DataFrame:
-    named = maybe_broadcast(notices.distinct())
     for column in ("status_id", "id"):
-        rows = rows.join(named.withColumnRenamed("deleted", column), column, "left_anti")
+        rows = rows.join(notices.withColumnRenamed("deleted", column), column, "left_anti")
     return rows
