@@ -26,11 +26,12 @@ from chorus.operators.reactions import (
 )
 from chorus.plans.ingest import STORED_COLUMNS, Lookups, classify_unique, enrich, rejects
 from chorus.schemas import POSTS_DDL
+from chorus.session import stored
 from chorus.sources.leveled import SLOTS, WRITTEN, LeveledTable
 from chorus.sources.messages import MESSAGE_KEY
 from chorus.sources.store import read_batches, write_batches
 from chorus.streaming.addresses import AddressBook
-from chorus.streaming.exactly_once import KEY_SCHEMA, unseen
+from chorus.streaming.exactly_once import KEY_SCHEMA, earlier_keys, unseen
 
 WINDOW_COUNTS = "window_start timestamp, window_end timestamp, original bigint, rows bigint"
 
@@ -66,15 +67,20 @@ def ingest_batch(batch: DataFrame, batch_id: int, lookups: Lookups, posts_path:
     With ``addresses``, places that no gazetteer token names are asked for
     there, instead of being looked up in the table of resolver answers.
     """
-    fresh = unseen(batch, [posts_path, rejects_path], batch_id)
-    classified = classify_unique(fresh, mode).persist(StorageLevel.MEMORY_AND_DISK)
+    tasks = batch.sparkSession.sparkContext.defaultParallelism
+    # A batch may be a single file, which one task would decode alone.
+    classified = classify_unique(batch.repartition(tasks, *MESSAGE_KEY), mode)
+    seen = earlier_keys(batch, [posts_path, rejects_path], batch_id)
+    if seen is not None:
+        # Writing to a table drops what is cached from it, so the cached rows must not read the tables written below.
+        classified = classified.join(stored(seen, "seen-keys"), MESSAGE_KEY, "left_anti")
+    classified = classified.coalesce(tasks).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         kept = classified.where(F.col("reject_reason").isNull())
         if addresses is not None:
             addresses.ask(unplaced_locations(distinct_locations(kept), lookups.gazetteer), batch_id)
             lookups = replace(lookups, geocodes=addresses.answers())
-        stored = enrich(kept, lookups, model_factory, classifier_factory)
-        write_batches(stored, posts_path, batch_id, sort_by=MESSAGE_KEY)
+        write_batches(enrich(kept, lookups, model_factory, classifier_factory), posts_path, batch_id, sort_by=MESSAGE_KEY)
         write_batches(rejects(classified), rejects_path, batch_id, sort_by=MESSAGE_KEY)
     finally:
         classified.unpersist()
