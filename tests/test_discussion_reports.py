@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from chorus.operators import coordination, onset
+from chorus.operators import coordination, onset, related
 from chorus.operators import sql as reference_sql
 from chorus.operators.components import connected_components
 from chorus.operators.discussed import discussed_posts
@@ -60,6 +60,29 @@ def test_linked_accounts_equal_brute_force(spark, min_posts):
     assert connected_components(coordination.linked_accounts(shared.limit(0), min_posts, 100)).count() == 0
 
 
+def test_related_discussions_equal_brute_force_without_forming_pairs(spark, monkeypatch):
+    monkeypatch.setattr(related, "GROUP_KEYWORDS", 150)
+    monkeypatch.setattr(related, "CHUNK", 400)
+    rng = np.random.default_rng(3)
+    # Made-up words: all posts but a few share the first ones.
+    words = {post: [[f"w{w}" for w in {int(rng.integers(4)), *map(int, rng.zipf(1.3, 4) % 60)}] for _ in range(3)] for post in range(300)}
+    rows = [(1000 * post + i, "made up for this test", "en", None, False, 1, post, None, False, 0.5, None, None, found)
+            for post, lists in words.items() for i, found in enumerate(lists)]
+    counts = np.zeros((300, 60))
+    for post, lists in words.items():
+        for found in lists:
+            counts[post, [int(w[1:]) for w in found]] += 1
+    weights = counts * np.log(300 / np.maximum((counts > 0).sum(0), 1))
+    weights /= np.linalg.norm(weights, axis=1, keepdims=True)
+    cosines, both = weights @ weights.T, (counts > 0).astype(int) @ (counts > 0).astype(int).T
+    want = {(a, b): (both[a, b], round(cosines[a, b], 9)) for a, b in combinations(range(300), 2) if cosines[a, b] >= 0.3}
+    pairs = related.related_discussions(spark.createDataFrame(rows, POSTS_DDL))
+    found = pairs.collect()
+    assert len(found) == len(want) > 1000
+    assert {(r.post_a, r.post_b): (r.shared_keywords, round(r.similarity, 9)) for r in found} == want
+    assert "Join" not in pairs._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_digest_equals_each_days_own_metrics(spark):
     folder = data_dir("odd")
     posts, messages = read_table(spark, folder, "posts"), read_table(spark, folder, "status_messages")
