@@ -40,10 +40,17 @@ def linked_accounts(shared: DataFrame, min_posts: int = 2, within: int = 24 * 36
     pairs = first.join(second, ["post", "slot"]).where(
         (F.col("x") != F.col("y")) & F.col("y_at").between(F.col("x_at"), F.col("x_at") + within)) \
         .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-    of_a = shared.select(F.col("account").alias("a"), "post", F.col("at").alias("a_at"))
-    of_b = shared.select(F.col("account").alias("b"), "post", F.col("at").alias("b_at"))
-    return pairs.join(of_a, "a").join(of_b, ["b", "post"]).where(F.abs(F.col("a_at") - F.col("b_at")) <= within) \
-        .groupBy("a", "b").agg(F.count_distinct("post").alias("posts")).where(F.col("posts") >= min_posts).select("a", "b")
+    # Only the shares of the less active account of a pair are listed: one busy account meets thousands of others.
+    shared_times = shared.groupBy("account").agg(F.count(F.lit(1)).alias("times"))
+    a_times, b_times = (shared_times.toDF(account, f"{account}_times") for account in ("a", "b"))
+    b_busier = F.col("a_times") <= F.col("b_times")
+    ordered = pairs.join(a_times, "a").join(b_times, "b").select(
+        F.when(b_busier, F.col("a")).otherwise(F.col("b")).alias("quiet"),
+        F.when(b_busier, F.col("b")).otherwise(F.col("a")).alias("busy"))
+    of_quiet, of_busy = (shared.select(F.col("account").alias(name), "post", F.col("at").alias(f"{name}_at")) for name in ("quiet", "busy"))
+    return ordered.join(of_quiet, "quiet").join(of_busy, ["busy", "post"]).where(F.abs(F.col("quiet_at") - F.col("busy_at")) <= within) \
+        .groupBy("quiet", "busy").agg(F.count_distinct("post").alias("posts")).where(F.col("posts") >= min_posts) \
+        .select(F.least("quiet", "busy").alias("a"), F.greatest("quiet", "busy").alias("b"))
 
 
 def coordinated_accounts(messages: DataFrame, min_posts: int = 2, within: int = 24 * 3600) -> DataFrame:

@@ -86,3 +86,20 @@ def assert_same_bag(df, sql: str, folder: str, digits: int = 6) -> int:
         raise AssertionError(
             f"{len(left)} vs {len(right)} rows; only in Spark: {only_l}; only in SQL: {only_r}")
     return len(left)
+
+
+def most_rows(df) -> int:
+    """Run ``df`` and return the most rows that a step of its last job made."""
+    df.collect()
+    most, waiting = 0, [df._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            waiting.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            waiting.append(node.plan())
+        rows = node.metrics().get("numOutputRows")
+        most = max(most, rows.get().value() if rows.isDefined() else 0)
+        waiting += [node.children().apply(i) for i in range(node.children().size())]
+    return most

@@ -16,7 +16,7 @@ from chorus.plans import posts_jobs, stream_jobs
 from chorus.plans.digest import DigestTable
 from chorus.schemas import POSTS_DDL, STATUS_MESSAGES_DDL
 from chorus.sources.tables import read_table
-from tests.helpers import assert_same_bag, data_dir, duckdb_rows
+from tests.helpers import assert_same_bag, data_dir, duckdb_rows, most_rows
 
 JOBS = {"controversy_onset": posts_jobs, "related_discussions": posts_jobs, "coordinated_accounts": stream_jobs}
 
@@ -60,6 +60,16 @@ def test_linked_accounts_equal_brute_force(spark, min_posts):
     assert connected_components(coordination.linked_accounts(shared.limit(0), min_posts, 100)).count() == 0
 
 
+def test_a_busy_account_is_not_listed_with_everyone_it_meets(spark):
+    # Account 0 shares 500 posts, and 200 others share two of them with it, each pair of posts another time.
+    rows = [(0, post, 0) for post in range(500)]
+    rows += [(account, post, 0) for account in range(1, 201) for post in (2 * account, 2 * account + 1)]
+    shared = spark.createDataFrame(rows, "account bigint, post bigint, at bigint")
+    links = coordination.linked_accounts(shared, 2, 100)
+    assert most_rows(links) <= 2 * len(rows)
+    assert {tuple(r) for r in links.collect()} == {(0, account) for account in range(1, 201)}
+
+
 def test_related_discussions_equal_brute_force_without_forming_pairs(spark, monkeypatch):
     monkeypatch.setattr(related, "GROUP_KEYWORDS", 150)
     monkeypatch.setattr(related, "CHUNK", 400)
