@@ -26,30 +26,43 @@ from chorus.streaming.monitor import DiscussionMonitor
 from chorus.streaming.reach import ReachSummaries
 from chorus.streaming.sources import file_messages, file_posts, land_files
 
-# Rows of one replayed micro-batch; a larger table makes more batches.
-BATCH_ROWS = 20_000
+# Rows of one replayed file, and the most files of a micro-batch: 500,000 rows, as from Kafka.
+FILE_ROWS = 20_000
+BATCH_FILES = 25
 
 
-def _batches(table: DataFrame) -> int:
-    return max(2, -(-table.count() // BATCH_ROWS))
+def _files(table: DataFrame) -> int:
+    return max(2, -(-table.count() // FILE_ROWS))
 
 
-def _land_messages(spark: SparkSession, data_dir: str, folder: str) -> None:
+def _batch_files(files: int) -> int:
+    """Files per micro-batch. Each batch has fixed costs, so a longer log has
+    larger batches, about ten, before it has more of them."""
+    return min(BATCH_FILES, -(-files // 10))
+
+
+def _land_messages(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """The message log as a stream of files that land in ``folder``."""
     messages = read_table(spark, data_dir, "status_messages")
-    land_files(messages, folder, _batches(messages), "received_at")
+    files = _files(messages)
+    land_files(messages, folder, files, "received_at")
+    return file_messages(spark, folder, _batch_files(files))
 
 
-def _land_posts(spark: SparkSession, data_dir: str, folder: str) -> None:
+def _land_posts(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """The stored posts as a stream of files that land in ``folder``."""
     posts = read_table(spark, data_dir, "posts").select(*POST_COLUMNS) \
         .withColumn("_stored", F.monotonically_increasing_id())
-    posts.repartitionByRange(_batches(posts), "_stored").sortWithinPartitions("_stored").drop("_stored") \
+    files = _files(posts)
+    posts.repartitionByRange(files, "_stored").sortWithinPartitions("_stored").drop("_stored") \
         .write.mode("append").parquet(folder)
+    return file_posts(spark, folder, _batch_files(files))
 
 
 def archive_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "archive")
-    _land_messages(spark, data_dir, f"{work}/source")
-    q = jobs.archive_stream(file_messages(spark, f"{work}/source"), f"{work}/raw", f"{work}/checkpoint")
+    messages = _land_messages(spark, data_dir, f"{work}/source")
+    q = jobs.archive_stream(messages, f"{work}/raw", f"{work}/checkpoint")
     q.awaitTermination()
     q.stop()
     return read_batches(spark, f"{work}/raw", STATUS_MESSAGES_DDL).select(
@@ -58,8 +71,8 @@ def archive_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "ingest")
-    _land_messages(spark, data_dir, f"{work}/source")
-    q = jobs.ingest_stream(file_messages(spark, f"{work}/source"), Lookups.from_folder(spark, data_dir),
+    messages = _land_messages(spark, data_dir, f"{work}/source")
+    q = jobs.ingest_stream(messages, Lookups.from_folder(spark, data_dir),
                            f"{work}/posts", f"{work}/rejects", f"{work}/checkpoint")
     q.awaitTermination()
     q.stop()
@@ -68,9 +81,9 @@ def ingest_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "live-metrics")
-    _land_posts(spark, data_dir, f"{work}/source")
+    posts = _land_posts(spark, data_dir, f"{work}/source")
     store = jobs.MetricsStore(spark, f"{work}/store")
-    q = jobs.live_metrics_stream(file_posts(spark, f"{work}/source"), store, f"{work}/checkpoint")
+    q = jobs.live_metrics_stream(posts, store, f"{work}/checkpoint")
     q.awaitTermination()
     q.stop()
     return store.metrics()
@@ -83,11 +96,11 @@ def monitor_discussions(spark: SparkSession, data_dir: str) -> DataFrame:
     table of known addresses stands in for a remote resolver.
     """
     work = new_work_dir(spark, "monitor")
-    _land_messages(spark, data_dir, f"{work}/source")
+    messages = _land_messages(spark, data_dir, f"{work}/source")
     lookups = Lookups.from_folder(spark, data_dir)
     monitor = DiscussionMonitor(spark, f"{work}/stores", lookups, lexicon_classifier(lookups.sentiment_lexicon),
                                 table_resolver(lookups.geocodes))
-    q = monitor.start(file_messages(spark, f"{work}/source"), f"{work}/checkpoint", available_now=True)
+    q = monitor.start(messages, f"{work}/checkpoint", available_now=True)
     q.awaitTermination()
     q.stop()
     return monitor.metrics()
@@ -112,14 +125,24 @@ def resolve_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _arrivals(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The message log as batches in order of arrival."""
+    """The message log as batches in order of arrival.
+
+    They are written once, to a folder each, so that a batch reads its own
+    messages only and not the whole log.
+    """
     messages = read_table(spark, data_dir, "status_messages")
-    parts = _batches(messages)
-    ends = messages.select(F.unix_micros("received_at").alias("t")).agg(
+    files = _files(messages)
+    parts = -(-files // _batch_files(files))
+    at = F.unix_micros("received_at")
+    ends = messages.select(at.alias("t")).agg(
         F.percentile_approx("t", [i / parts for i in range(1, parts)])).first()[0] or []
-    at, edges = F.unix_micros("received_at"), [None, *ends, None]
-    return [messages.where((F.lit(True) if lo is None else at > lo) & (F.lit(True) if hi is None else at <= hi))
-            for lo, hi in zip(edges, edges[1:])]
+    folder = new_work_dir(spark, "arrivals")
+    # Several files make a batch, so that it is decoded by as many tasks.
+    messages.repartitionByRange(files, "received_at") \
+        .withColumn("arrival", sum(((at > end).cast("int") for end in ends), F.lit(0))) \
+        .write.partitionBy("arrival").parquet(folder)
+    landed = spark.read.schema(f"{STATUS_MESSAGES_DDL}, arrival int").parquet(folder)
+    return [landed.where(F.col("arrival") == number).drop("arrival") for number in range(len(ends) + 1)]
 
 
 def purge_deleted_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,8 +163,8 @@ def reach_between_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trending_discussions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "trending")
-    _land_posts(spark, data_dir, f"{work}/source")
-    q = jobs.trending_counts_stream(file_posts(spark, f"{work}/source"), f"{work}/counts",
+    posts = _land_posts(spark, data_dir, f"{work}/source")
+    q = jobs.trending_counts_stream(posts, f"{work}/counts",
                                     f"{work}/checkpoint")
     q.awaitTermination()
     q.stop()

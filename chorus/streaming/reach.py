@@ -37,7 +37,8 @@ class ReachSummaries:
         rows = normalized(messages, extra=[F.col("s.user.id").alias("user_id")]).where("user_id IS NOT NULL")
         sketches = rows.groupBy(original().alias("original"), F.to_date("created_at").alias("day")).agg(
             F.hll_sketch_agg("user_id", F.lit(SKETCH_LG_K)).alias("accounts"))
-        write_batches(sketches, self.path, batch_id, within=["day"])
+        # A day's sketches are brought together, or else each task writes a file for every day.
+        write_batches(sketches.hint("rebalance", "day"), self.path, batch_id, within=["day"])
 
     def summaries(self) -> DataFrame:
         return read_batches(self.spark, self.path, SUMMARIES)
