@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chorus.functions.text import word_tokens
-from chorus.operators.lookup import maybe_broadcast
+from chorus.operators.lookup import maybe_broadcast, never_shipped
 from chorus.operators.normalize import LANGUAGES
 
 CONTENT_TAGS = ["PROPN", "ADJ", "NOUN", "VERB"]
@@ -60,7 +60,7 @@ def keyword_sets(rows: DataFrame, key: list[str], stop_words: DataFrame,
     else:
         raise ValueError(f"unknown tagger {tagger!r}")
     sets = kept.groupBy(*key).agg(F.array_sort(F.collect_set("token")).alias("keywords"))
-    return rows.select(*key).join(sets, key, "left").select(
+    return rows.select(*key).join(never_shipped(sets), key, "left").select(
         *key, F.coalesce("keywords", F.array().cast("array<string>")).alias("keywords"))
 
 

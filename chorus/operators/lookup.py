@@ -37,3 +37,12 @@ def maybe_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES,
     with adaptive execution, splits skewed keys).
     """
     return F.broadcast(df) if fits_broadcast(df, max_bytes, max_rows) else df
+
+
+def never_shipped(df: DataFrame) -> DataFrame:
+    """Mark a table that grows with the messages: joins shuffle it, however small it seems.
+
+    A broadcast table passes through the driver. The planner decides on it by
+    sizes that are far too low for texts and lists.
+    """
+    return df.hint("merge")

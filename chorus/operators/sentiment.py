@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chorus.functions.text import WORD_PATTERN, word_tokens
-from chorus.operators.lookup import fits_broadcast, maybe_broadcast
+from chorus.operators.lookup import fits_broadcast, maybe_broadcast, never_shipped
 
 LABELS = ("positive", "negative")
 HYPOTHESIS_TEMPLATE = "The sentiment of this tweet is {}."
@@ -53,7 +53,7 @@ def lexicon_scores(rows: DataFrame, key: list[str], lexicon: DataFrame,
                    text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """``rows`` (unique by ``key``) with ``pos_hits``, ``neg_hits`` and ``score``."""
     hits = lexicon_hits(rows, key, text_col, lang_col, lexicon)
-    out = rows.join(hits, key, "left")
+    out = rows.join(never_shipped(hits), key, "left")
     pos = F.coalesce("pos_hits", F.lit(0)).cast("bigint")
     neg = F.coalesce("neg_hits", F.lit(0)).cast("bigint")
     return out.withColumn("pos_hits", pos).withColumn("neg_hits", neg) \

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chorus.operators import geo, keywords, sentiment
+from chorus.operators.lookup import never_shipped
 from chorus.operators.normalize import classified_messages
 from chorus.session import ensure_checkpoint_dir
 from chorus.sources.messages import MESSAGE_KEY
@@ -88,13 +89,13 @@ def enrich(stored: DataFrame, lookups: Lookups, model_factory=None, classifier_f
     else:
         hits = sentiment.lexicon_hits(
             stored.where(scored_kind), MESSAGE_KEY, "text", "lang", lookups.sentiment_lexicon)
-        with_score = stored.join(hits, MESSAGE_KEY, "left").withColumn(
+        with_score = stored.join(never_shipped(hits), MESSAGE_KEY, "left").withColumn(
             "positive_score",
             F.when(scored_kind, sentiment.smoothed_share(
                 F.coalesce("pos_hits", F.lit(0)), F.coalesce("neg_hits", F.lit(0)))),
         )
     places = geo.geolocate(geo.distinct_locations(stored), lookups.gazetteer, lookups.geocodes)
-    out = with_score.join(kw, MESSAGE_KEY, "left") \
+    out = with_score.join(never_shipped(kw), MESSAGE_KEY, "left") \
         .join(places.select("location", "country"), "location", "left")
     return out.select(
         *MESSAGE_KEY, "id", "text", "lang", "created_at", "user_verified", "user_followers",
