@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chorus.functions.text import location_tokens
 from chorus.operators import distill, fuzzy, geo, keywords, normalize, sentiment, word_classes
+from chorus.operators.lookup import never_shipped
 from chorus.plans.digest import DigestTable
 from chorus.plans.ingest import Lookups, ingest
 from chorus.sources import gazetteer as gazetteer_source
@@ -81,7 +82,7 @@ def extract_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _kept_rows(spark, data_dir)
     sets = keywords.keyword_sets(rows, MESSAGE_KEY, _t(spark, data_dir, "stop_words"),
                                  _t(spark, data_dir, "pos_lexicon"))
-    return rows.select(*MESSAGE_KEY, "lang").join(sets, MESSAGE_KEY)
+    return rows.select(*MESSAGE_KEY, "lang").join(never_shipped(sets), MESSAGE_KEY)
 
 
 def extract_keywords_tagged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +90,7 @@ def extract_keywords_tagged(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _kept_rows(spark, data_dir)
     sets = keywords.keyword_sets(rows, MESSAGE_KEY, _t(spark, data_dir, "stop_words"),
                                  _t(spark, data_dir, "pos_lexicon"), tagger="suffix")
-    return rows.select(*MESSAGE_KEY, "lang").join(sets, MESSAGE_KEY)
+    return rows.select(*MESSAGE_KEY, "lang").join(never_shipped(sets), MESSAGE_KEY)
 
 
 def score_sentiment_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
