@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chorus.functions.times import parse_status_time
+from chorus.operators.lookup import never_shipped
 from chorus.operators.normalize import full_text, normalized
 from chorus.operators.reactions import original
 from chorus.sources.messages import decode
@@ -41,7 +42,7 @@ def latest_copies(messages: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     order = F.struct("received_at", "topic_partition", "msg_offset", "copy.place")
     latest = post_copies(messages).groupBy(F.col("copy.id").alias("original")).agg(F.max_by("copy", order).alias("copy"))
-    return wanted.join(latest, "original", "left").select(
+    return wanted.join(never_shipped(latest), "original", "left").select(
         "original", "copy.text", "copy.lang", parse_status_time(F.col("copy.created_at")).alias("created_at"),
         "copy.user_id", "copy.screen_name")
 
