@@ -24,7 +24,6 @@ from chorus.functions.ranking import rank_descending, round_significant, top_k_w
 from chorus.operators.reactions import (
     PARTICIPATION_COLUMNS,
     REACTION_COLUMNS,
-    bare_rows,
     distinct_reactions,
     participation,
     participation_entries,
@@ -123,29 +122,50 @@ SUMMARY_DDL = (
     "factchecked_re bigint, scored_re bigint, bare_total bigint")
 
 
-def summary_parts(reactions: DataFrame, participants: DataFrame, posts: DataFrame) -> DataFrame:
-    """The summary as parts to be merged, from distinct rows that are known already.
+# What a batch of entries adds to the sets A and R, and its bare reposts.
+NEWS_COLUMNS = ["reacted", "new_reaction", "new_participation", "bare"]
 
-    ``reactions`` and ``participants`` are rows of A and R; of ``posts`` only
-    the bare reposts are counted. Each row is a part, whose absent numbers are
-    NULL, so that merging them is the only step that shuffles.
-    """
-    pos, neu, neg = _stance(F.col("positive_score"), POSITIVE_ABOVE, NEGATIVE_BELOW)
 
-    def one_if(condition: Column) -> Column:
-        return F.when(condition, 1)
-
-    reacted = reactions.select(
-        "original", F.lit(1).alias("all_re"), one_if(pos).alias("pos_re"), one_if(neu).alias("neu_re"),
-        one_if(neg).alias("neg_re"), one_if(F.col("factchecked")).alias("factchecked_re"),
-        one_if(F.col("positive_score").isNotNull()).alias("scored_re"))
-    reached = participants.select(
-        "original", F.col("created_at").alias("earliest"), F.col("created_at").alias("last_seen"),
-        F.lit(1).alias("resonance"), follower_weight(F.col("user_followers")).alias("resonance_adjusted"),
-        one_if(F.col("user_verified")).alias("verified_users"),
-        F.array_compact(F.array("country")).alias("countries_set"))
-    bare = bare_rows(posts).where("original IS NOT NULL").select("original", F.lit(1).alias("bare_total"))
-    return reacted.unionByName(reached, allowMissingColumns=True).unionByName(bare, allowMissingColumns=True)
+def news(entries: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct ``entries`` that tell more than the ``known`` ones.
+
+    ``entries`` are those of :func:`participation_entries`; ``known`` are
+    earlier results. ``new_reaction`` marks a row that no known reaction
+    equals, ``new_participation`` one row of each participation that is not
+    known, and ``bare`` counts bare reposts, repeats included. Both comparisons
+    and both distinct sets need a single shuffle.
+    """
+    rows = entries.withColumn("known", F.lit(0)).unionByName(
+        known.select(*REACTION_COLUMNS, "reacted", F.lit(0).alias("bare"), F.lit(1).alias("known")))
+    distinct = rows.repartition("original", "id", "user_followers", "country").groupBy(*REACTION_COLUMNS).agg(
+        F.max("reacted").alias("reacted"), F.max(F.col("reacted") * F.col("known")).alias("known_reaction"),
+        F.max("known").alias("known"), F.sum("bare").cast("int").alias("bare"))
+    # The rows of one participation differ in score and fact-check only.
+    first = F.row_number().over(Window.partitionBy(*PARTICIPATION_COLUMNS).orderBy(F.desc("known"))) == 1
+    return distinct.withColumn("new_participation", (first & (F.col("known") == 0)).cast("int")) \
+        .withColumn("new_reaction", F.col("reacted") - F.col("known_reaction")) \
+        .where("new_reaction + new_participation + bare > 0").select(*REACTION_COLUMNS, *NEWS_COLUMNS)
+
+
+def news_summaries(rows: DataFrame) -> DataFrame:
+    """What the rows of :func:`news` add to the summaries, as parts for :func:`merge_summaries`.
+
+    There is a part for each country of a discussed post, so that only numbers are summed here.
+    """
+    score = F.col("positive_score")
+    reaction, joined = F.col("new_reaction") == 1, F.col("new_participation") == 1
+    pos, neu, neg = (F.count_if(reaction & stance) for stance in _stance(score, POSITIVE_ABOVE, NEGATIVE_BELOW))
+    joined_at = F.when(joined, F.col("created_at"))
+    return rows.groupBy("original", "country").agg(
+        F.min(joined_at).alias("earliest"), F.max(joined_at).alias("last_seen"),
+        F.count_if(joined).alias("resonance"),
+        F.sum(F.when(joined, follower_weight(F.col("user_followers"))).otherwise(0.0)).alias("resonance_adjusted"),
+        F.count_if(joined & F.col("user_verified")).alias("verified_users"),
+        F.count_if(reaction).alias("all_re"), pos.alias("pos_re"), neu.alias("neu_re"), neg.alias("neg_re"),
+        F.count_if(reaction & F.col("factchecked")).alias("factchecked_re"),
+        F.count_if(reaction & score.isNotNull()).alias("scored_re"),
+        F.sum("bare").alias("bare_total"),
+    ).withColumn("countries_set", F.array_compact(F.array("country"))).drop("country")
 
 
 def merge_summaries(parts: DataFrame) -> DataFrame:

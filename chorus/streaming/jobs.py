@@ -15,15 +15,8 @@ from pyspark.sql import functions as F
 
 from chorus.operators.geo import distinct_locations, unplaced_locations
 from chorus.operators.lookup import maybe_broadcast
-from chorus.operators.metrics import SUMMARY_DDL, merge_summaries, summary_metrics, summary_parts
-from chorus.operators.reactions import (
-    PARTICIPATION_COLUMNS,
-    POST_COLUMNS,
-    REACTION_COLUMNS,
-    distinct_reactions,
-    original,
-    participation,
-)
+from chorus.operators.metrics import NEWS_COLUMNS, SUMMARY_DDL, merge_summaries, news, news_summaries, summary_metrics
+from chorus.operators.reactions import REACTION_COLUMNS, original, participation_entries
 from chorus.plans.ingest import STORED_COLUMNS, Lookups, classify_unique, enrich, rejects
 from chorus.schemas import POSTS_DDL
 from chorus.sources.leveled import SLOTS, WRITTEN, LeveledTable
@@ -104,50 +97,37 @@ def created_day() -> F.Column:
 class MetricsStore:
     """A metrics table that each batch of posts brings up to date.
 
-    The metrics count distinct rows, so the store remembers the reactions and
-    participations counted so far, by the day they were created. A batch is
-    compared with the rows of its own days only. What is new is added to the
-    stored metrics of the discussed posts it touches; all others stay as they
-    are. Batches are numbered without gaps; one that was applied before is
-    recognised, so a job may stop between any two writes and repeat a batch.
+    The metrics count distinct rows, so the store remembers the entries counted
+    so far, by the day they were created. A batch is compared with the entries
+    of its own days only. What is new is added to the stored metrics of the
+    discussed posts it touches; all others stay as they are. Batches are
+    numbered without gaps; one that was applied before is recognised, so a job
+    may stop between any two writes and repeat a batch.
     """
 
     def __init__(self, spark: SparkSession, root: str, slots: int = SLOTS):
         self.spark = spark
         root = root.rstrip("/")
-        rows = dict(part.split(" ", 1) for part in POSTS_DDL.split(", ")) | {"original": "bigint"}
-        self.reactions, self.participations = (
-            LeveledTable(spark, f"{root}/{name}", ", ".join(f"{c} {rows[c]}" for c in columns) + ", day string",
-                         within="day", slots=slots)
-            for name, columns in (("reactions", REACTION_COLUMNS), ("participations", PARTICIPATION_COLUMNS)))
+        types = dict(part.split(" ", 1) for part in POSTS_DDL.split(", ")) | {"original": "bigint"}
+        schema = ", ".join([*(f"{c} {types[c]}" for c in REACTION_COLUMNS), *(f"{c} int" for c in NEWS_COLUMNS), "day string"])
+        self.entries = LeveledTable(spark, f"{root}/entries", schema, key=[*REACTION_COLUMNS, "day"], within="day", slots=slots)
         self.table = LeveledTable(spark, f"{root}/metrics", SUMMARY_DDL, key=["original"], slots=slots)
 
-    @staticmethod
-    def _add_new(table: LeveledTable, rows: DataFrame, number: int, days: list[str]) -> DataFrame:
-        """Store the distinct ``rows`` that no earlier batch had, and return them."""
-        columns = [*rows.columns, "day"]
-        known = table.rows().where(F.col("day").isin(days) & (F.col(WRITTEN) < number)).select(*columns, F.lit(1).alias("known"))
-        # Grouping treats NULLs as equal, which a join would not.
-        fresh = rows.where("original IS NOT NULL").withColumn("day", created_day()).withColumn("known", F.lit(0)) \
-            .unionByName(known).groupBy(*columns).agg(F.max("known").alias("known")).where("known = 0").drop("known")
-        table.write(fresh, number)
-        return table.batch(number).select(*rows.columns)
-
     def apply(self, batch: DataFrame, number: int) -> None:
-        """Bring the metrics of the posts that ``batch`` discusses up to date."""
+        """Bring the metrics of the posts that ``batch`` discusses up to date.
+
+        ``batch`` is read twice, once for its days only.
+        """
         if not self.table.rows().where(F.col(WRITTEN) > number).isEmpty():
             return
-        posts = batch.select(*POST_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
         # The calendar days of one batch: a short list.
-        days = [r[0] for r in posts.select(created_day()).distinct().collect()]
-        reactions = self._add_new(self.reactions, distinct_reactions(posts), number, days)
-        participants = self._add_new(self.participations, participation(posts), number, days)
-        added = summary_parts(reactions, participants, posts)
-        touched = posts.select(original().alias("original")).where("original IS NOT NULL").distinct()
+        days = [r[0] for r in batch.select(created_day()).distinct().collect()]
+        known = self.entries.rows().where(F.col("day").isin(days) & (F.col(WRITTEN) < number))
+        self.entries.write(news(participation_entries(batch), known).withColumn("day", created_day()), number)
+        added = self.entries.batch(number)
         before = self.table.newest(self.table.rows().where(F.col(WRITTEN) < number).join(
-            maybe_broadcast(touched), "original", "left_semi")).drop(WRITTEN)
-        self.table.write(merge_summaries(before.unionByName(added, allowMissingColumns=True)), number)
-        posts.unpersist()
+            maybe_broadcast(added.select("original").distinct()), "original", "left_semi")).drop(WRITTEN)
+        self.table.write(merge_summaries(before.unionByName(news_summaries(added))), number)
 
     def metrics(self) -> DataFrame:
         """The metrics of all batches together."""

@@ -153,3 +153,46 @@ def test_a_batch_of_metrics_adds_one_file_per_folder(spark):
         store.apply(posts.where(F.pmod("id", F.lit(3)) == number), number)
     folders = [[f for f in files if f.endswith(".parquet")] for _, _, files in os.walk(root)]
     assert max(map(len, folders)) == 1
+
+
+def test_a_batch_is_compared_with_what_is_known_in_one_write(spark, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    posts = read_table(spark, data_dir("odd"), "posts")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write, written = DataFrameWriter.parquet, []
+
+    def counting(self, path, *args, **kwargs):
+        written.append(path)
+        write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    jobs.MetricsStore(spark, root).apply(posts, 0)
+    # Reactions and participations share a table; the other one holds the metrics.
+    assert len(written) == len(set(written)) == 2
+
+
+def test_news_are_what_no_known_entry_tells(spark):
+    from chorus.operators.metrics import NEWS_COLUMNS, news
+    from chorus.operators.reactions import participation_entries
+    from chorus.schemas import POSTS_DDL
+
+    def entries(*rows):
+        return participation_entries(spark.createDataFrame(
+            [(i, text, "en", None, False, 1, None, 9, False, score, None, None, ["a"]) for i, text, score in rows], POSTS_DDL))
+
+    first = news(entries((1, "no", 0.1), (1, "no", 0.1), (1, "no", 0.9), (2, "RT", None)), news(entries(), _no_news(spark)))
+    second = news(entries((1, "no", 0.1), (1, "no", 0.5), (2, "RT", None), (2, "RT", None), (2, "no", None)), first)
+    got = [sorted(((r.id, r.positive_score, *(r[c] for c in NEWS_COLUMNS)) for r in df.collect()), key=str) for df in (first, second)]
+    assert [row[:3] + row[3:4] + row[5:] for row in got[0]] == [(1, 0.1, 1, 1, 0), (1, 0.9, 1, 1, 0), (2, None, 0, 0, 1)]
+    # One of the two rows of post 1 stands for its participation.
+    assert sorted(row[4] for row in got[0]) == [0, 1, 1]
+    assert got[1] == [(1, 0.5, 1, 1, 0, 0), (2, None, 1, 1, 0, 2)]
+
+
+def _no_news(spark):
+    from chorus.operators.reactions import REACTION_COLUMNS
+    from chorus.schemas import POSTS_DDL
+
+    types = dict(part.split(" ", 1) for part in POSTS_DDL.split(", ")) | {"original": "bigint"}
+    return spark.createDataFrame([], ", ".join(f"{c} {types[c]}" for c in REACTION_COLUMNS) + ", reacted int")
