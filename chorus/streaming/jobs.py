@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +18,12 @@ from chorus.operators.metrics import NEWS_COLUMNS, SUMMARY_DDL, merge_summaries,
 from chorus.operators.reactions import REACTION_COLUMNS, original, participation_entries
 from chorus.plans.ingest import STORED_COLUMNS, Lookups, classify_unique, enrich, rejects
 from chorus.schemas import POSTS_DDL
+from chorus.session import stored_meanwhile
 from chorus.sources.leveled import SLOTS, WRITTEN, LeveledTable
 from chorus.sources.messages import MESSAGE_KEY
 from chorus.sources.store import read_batches, write_batches
 from chorus.streaming.addresses import AddressBook
-from chorus.streaming.exactly_once import KEY_SCHEMA, unseen
+from chorus.streaming.exactly_once import KEY_SCHEMA, earlier_keys, unseen
 
 WINDOW_COUNTS = "window_start timestamp, window_end timestamp, original bigint, rows bigint"
 
@@ -59,9 +59,12 @@ def ingest_batch(batch: DataFrame, batch_id: int, lookups: Lookups, posts_path:
     With ``addresses``, places that no gazetteer token names are asked for
     there, instead of being looked up in the table of resolver answers.
     """
-    fresh = unseen(batch, [posts_path, rejects_path], batch_id)
-    classified = classify_unique(fresh, mode).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    # Copies inside the batch are dropped once they are flat; until then rows only move to where that happens.
+    fresh = batch.repartition(*MESSAGE_KEY)
+    seen = earlier_keys(batch, [posts_path, rejects_path], batch_id)
+    if seen is not None:
+        fresh = fresh.join(seen, MESSAGE_KEY, "left_anti")
+    with stored_meanwhile(classify_unique(fresh, mode), "classified") as classified:
         kept = classified.where(F.col("reject_reason").isNull())
         if addresses is not None:
             addresses.ask(unplaced_locations(distinct_locations(kept), lookups.gazetteer), batch_id)
@@ -69,8 +72,6 @@ def ingest_batch(batch: DataFrame, batch_id: int, lookups: Lookups, posts_path:
         stored = enrich(kept, lookups, model_factory, classifier_factory)
         write_batches(stored, posts_path, batch_id, sort_by=MESSAGE_KEY)
         write_batches(rejects(classified), rejects_path, batch_id, sort_by=MESSAGE_KEY)
-    finally:
-        classified.unpersist()
 
 
 def ingest_stream(messages: DataFrame, lookups: Lookups, posts_path: str, rejects_path: str,

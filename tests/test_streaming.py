@@ -196,3 +196,23 @@ def _no_news(spark):
 
     types = dict(part.split(" ", 1) for part in POSTS_DDL.split(", ")) | {"original": "bigint"}
     return spark.createDataFrame([], ", ".join(f"{c} {types[c]}" for c in REACTION_COLUMNS) + ", reacted int")
+
+
+def test_each_message_is_decoded_once(spark):
+    from chorus.plans.ingest import Lookups
+
+    folder, work = data_dir("odd"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    log = os.path.join(work, "reads")
+
+    @F.udf("string")
+    def noted(value):
+        with open(log, "a") as file:
+            file.write("read\n")
+        return value
+
+    messages = read_table(spark, folder, "status_messages").where("topic_partition = 0")
+    for number in range(2):
+        batch = messages.where(F.col("msg_offset") % 2 == number).withColumn("msg_value", noted("msg_value"))
+        jobs.ingest_batch(batch, number, Lookups.from_folder(spark, folder), f"{work}/posts", f"{work}/rejects")
+    with open(log) as file:
+        assert len(file.readlines()) == messages.count() > 0
