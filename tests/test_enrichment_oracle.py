@@ -4,7 +4,7 @@ import pytest
 
 from chorus.operators import sql as reference_sql
 from chorus.operators.sql import enrichment
-from chorus.plans import enrich_jobs
+from chorus.plans import enrich_jobs, stream_runs
 from tests.helpers import assert_same_bag, data_dir
 
 
@@ -12,6 +12,7 @@ from tests.helpers import assert_same_bag, data_dir
 @pytest.mark.parametrize("name", sorted(enrichment.QUERIES))
 def test_enrichment_query_matches_sql(spark, name, scale):
     folder = data_dir(scale)
-    df = getattr(enrich_jobs, name)(spark, folder)
+    module = enrich_jobs if hasattr(enrich_jobs, name) else stream_runs
+    df = getattr(module, name)(spark, folder)
     n = assert_same_bag(df, reference_sql.load(name), folder)
     assert n > 0
