@@ -35,6 +35,8 @@ BINS, ROWS_PER_BAND = 256, 8
 HUBS = 8
 # Shingles are counted by this many of their top bits to tell rare from common.
 COUNT_BITS = 20
+# Texts that a task handles at once: workers keep the memory they ever needed.
+TEXTS = 512
 # Members of a group that are listed together, about.
 LISTED = 1000
 # Row i: the order in which bin i looks for a filled bin to copy.
@@ -67,6 +69,12 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     return words.mix((words.mix(minima) * _WEIGHTS).sum(axis=1) + _BANDS)
 
 
+def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, TEXTS):
+            yield batch.slice(at, TEXTS)
+
+
 def _per_text(batch: pa.RecordBatch, shingle_words: int) -> Iterator[np.ndarray]:
     for _, block in words.blocks(batch.column(1).to_pylist(), lower=True):
         hashes = block.hashes()
@@ -89,7 +97,7 @@ def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
     from hashlib import blake2b
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             sizes, digests, keys = [], [], []
             for found in _per_text(batch, shingle_words):
                 sizes.append(len(found))
@@ -105,7 +113,7 @@ def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
 def shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
     """``(id, shingles)``: the full sets of ``(id, text)`` rows."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), _lists(list(_per_text(batch, shingle_words)))], ["id", "shingles"])
 

@@ -82,7 +82,7 @@ def fit(texts: list[str | None], sizes: list[float | None], labels: np.ndarray)
     stats = structure(texts, sizes)
     if not 0 < labels.sum() < len(labels):
         return Model(np.zeros(0, np.int64), np.zeros(9), np.ones(9), bias, np.zeros(9), np.zeros((9, 1)))
-    chosen = tm.telling_features(*tm.presence(texts, ()), labels, MAX_FEATURES)
+    chosen, _ = tm.telling_features(texts, (), labels, MAX_FEATURES)
     model = Model(chosen, stats.mean(axis=0), stats.std(axis=0) + 1e-6, bias, np.zeros(0), np.zeros(0))
     x = _inputs(model, texts, sizes)
     squares, n = x * x, x.shape[1]

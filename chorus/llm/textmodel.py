@@ -63,40 +63,46 @@ def feature_of(word: str, prefixes: tuple[int, ...] = ()) -> np.ndarray:
     return word_features(words.Block([word.encode()], lower=True), prefixes)[1]
 
 
-def presence(texts: list[str | None], prefixes: tuple[int, ...],
-             slots: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct ``(text, feature)`` pairs; with ``slots``, of chosen features.
-
-    ``slots`` maps a feature to its column plus one, 0 for one not chosen.
-    """
-    rows, cols = [], []
+def _present(texts: list[str | None], prefixes: tuple[int, ...],
+             slots: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct ``(text, feature)`` pairs of each block of texts."""
     for begin, block in words.blocks(texts, lower=True):
         row, col = word_features(block, prefixes)
         if slots is not None:
             col = slots[col].astype(np.int64) - 1
             row, col = row[col >= 0], col[col >= 0]
         key = np.unique(row << FEATURE_BITS | col)
-        rows.append((key >> FEATURE_BITS) + begin)
-        cols.append(key & (1 << FEATURE_BITS) - 1)
-    return (np.concatenate(rows), np.concatenate(cols)) if rows else (np.zeros(0, int), np.zeros(0, int))
-
-
-def telling_features(row: np.ndarray, col: np.ndarray, labels: np.ndarray, most: int,
-                     least_gain: float = 12.0) -> np.ndarray:
-    """The features whose presence tells most about the label (G-test)."""
-    if not len(col):
-        return np.zeros(0, np.int64)
-    size = 1 << FEATURE_BITS
-    seen = np.bincount(col, minlength=size)
+        yield (key >> FEATURE_BITS) + begin, key & (1 << FEATURE_BITS) - 1
+
+
+def presence(texts: list[str | None], prefixes: tuple[int, ...], slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct ``(text, column)`` pairs of the chosen features.
+
+    ``slots`` maps a feature to its column plus one, 0 for one not chosen.
+    """
+    found = list(_present(texts, prefixes, slots))
+    return tuple(map(np.concatenate, zip(*found))) if found else (np.zeros(0, int), np.zeros(0, int))
+
+
+def telling_features(texts: list[str | None], prefixes: tuple[int, ...], labels: np.ndarray, most: int,
+                     least_gain: float = 12.0) -> tuple[np.ndarray, np.ndarray]:
+    """The features whose presence tells most about the label (G-test).
+
+    The second array counts the texts that have each feature. Texts are
+    counted block by block: together they have too many features to hold.
+    """
+    seen, marked = np.zeros(1 << FEATURE_BITS, np.int32), np.zeros(1 << FEATURE_BITS)
+    for row, col in _present(texts, prefixes):
+        np.add.at(seen, col, 1)
+        np.add.at(marked, col, labels[row])
     ids = np.flatnonzero(seen)
-    a = np.bincount(col, weights=labels[row], minlength=size)[ids]
-    n, total, positive = seen[ids], len(labels), labels.sum()
+    a, n, total, positive = marked[ids], seen[ids], len(labels), labels.sum()
     gain = np.zeros(len(ids))
     for got, among, share in ((a, n, positive / total), (positive - a, total - n, positive / total)):
         for k, p in ((got, share), (among - got, 1 - share)):
             gain += 2 * k * np.log(np.maximum(k, 1e-12) / np.maximum(among * p, 1e-12))
     best = np.argsort(-gain, kind="stable")[:most]
-    return ids[best[gain[best] >= least_gain]]
+    return ids[best[gain[best] >= least_gain]], seen
 
 
 def slot_table(features: np.ndarray) -> np.ndarray:

@@ -51,15 +51,13 @@ def fit(texts: list[str | None], labels: np.ndarray, penalty: float = 20.0,
     bias = float(np.log(prior / (1 - prior)))
     if not 0 < labels.sum() < len(labels):
         return Model(np.zeros(0, np.int64), np.zeros(0), bias)
-    row, col = tm.presence(texts, STEM_BYTES)
+    telling, seen = tm.telling_features(texts, STEM_BYTES, labels, MAX_FEATURES)
     terms = [[tm.feature_of(t, STEM_BYTES) for t in kind] for kind in identity_terms]
     named = np.unique(np.concatenate([f for kind in terms for f in kind])) if terms else np.zeros(0, np.int64)
-    named = named[np.isin(named, col)]
-    chosen = np.union1d(named, tm.telling_features(row, col, labels, MAX_FEATURES))
+    chosen = np.union1d(named[seen[named] > 0], telling)
     slots = tm.slot_table(chosen)
-    at = slots[col] > 0
     x = np.zeros((len(texts), len(chosen)), np.float32)
-    x[row[at], slots[col[at]] - 1] = 1
+    x[tm.presence(texts, STEM_BYTES, slots)] = 1
     swaps = _swaps(x, slots, terms)
 
     def gradient(w: np.ndarray) -> np.ndarray:

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 
 # Bytes of text per block; a longer text is a block of its own.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 WHITE_SPACE = b" \t\n\v\f\r"
 
 _ODD = 0x9E3779B97F4A7C15
@@ -42,7 +42,7 @@ class _Powers:
 
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) < n:
-            size = max(n, BLOCK_BYTES + (1 << 18))
+            size = max(n, BLOCK_BYTES + BLOCK_BYTES // 4)
             factors = np.full((2, size), np.array(self.pair, np.uint64)[:, None])
             factors[:, 0] = 1
             self.up, self.down = np.cumprod(factors, axis=1)
